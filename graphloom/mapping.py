@@ -20,8 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 # A property source: a column name or path ("a.b" or "/a/b"), a Column over the record, or a
-# function of the array element (for array slots).
-Source = str | Column | Callable[[Column], Column] | None
+# function of the array element, or of the element and its position (for array slots).
+Source = str | Column | Callable[..., Column] | None
 
 
 def target_field(

@@ -17,6 +17,7 @@ accepted and rejected branches are two complementary filters of the same rows.
 
 from __future__ import annotations
 
+import inspect
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,7 @@ class _Scope:
     df: DataFrame
     elem: Column | None = None
     elem_type: DataType | None = None
+    pos: Column | None = None
 
     def column_type(self, col: Column) -> DataType:
         return self.df.select(col).schema[0].dataType
@@ -82,7 +84,8 @@ def _source(scope: _Scope, rule: Prop) -> tuple[Column, DataType | None, int, st
     if callable(src):
         if scope.elem is None:
             raise ValueError(f"property {rule.target!r}: a function source needs an array slot")
-        col = src(scope.elem)
+        takes_pos = len(inspect.signature(src).parameters) > 1
+        col = src(scope.elem, scope.pos) if takes_pos else src(scope.elem)
         return col, None, UNORDERED, None
     if scope.elem is not None:
         if isinstance(scope.elem_type, StructType):
@@ -208,7 +211,7 @@ def slot_column(df: DataFrame, slot: VertexSlot, mode: str = "plain") -> Column:
         source = F.coalesce(select_path(slot.array), F.array().cast(arr_type))
         return F.transform(
             source,
-            lambda x, i: _element(_Scope(df, x, etype), slot.slot, props, schema, mode, slot.label,
+            lambda x, i: _element(_Scope(df, x, etype, i), slot.slot, props, schema, mode, slot.label,
                                   with_identity, i, F.lit(True)),
         )
     if slot.struct is not None:
@@ -242,8 +245,8 @@ def _edge_pairs(rule: EdgeRule, i: int, ep: Column) -> Column:
         def pair(b: Column) -> Column:
             return F.struct(
                 F.lit(i).alias("rule"), F.lit(rule.label).alias("label"),
-                F.lit(rule.src).alias("src_slot"), a["pos"].alias("src_pos"),
-                F.lit(rule.dst).alias("dst_slot"), b["pos"].alias("dst_pos"),
+                F.lit(rule.src).alias("src_slot"), a["pos"].alias("src_pos"), a["identity"].alias("src_identity"),
+                F.lit(rule.dst).alias("dst_slot"), b["pos"].alias("dst_pos"), b["identity"].alias("dst_identity"),
                 (_ok(a) & _ok(b)).alias("ends_ok"),
                 (_ok(a) & _ok(b) & ep["valid"]).alias("ok"),
             )
