@@ -50,12 +50,14 @@ class Prop:
 
     ``default`` replaces a missing, null or empty source value. ``identity=False`` keeps the value
     on the element but out of its content identity (for volatile values such as UUIDs or clocks).
+    ``keep_empty=True`` keeps the empty string as a value instead of treating it as missing.
     """
 
     target: str
     source: Source = None
     default: Any = None
     identity: bool = True
+    keep_empty: bool = False
 
 
 @dataclass(frozen=True)

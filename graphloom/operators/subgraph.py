@@ -130,7 +130,7 @@ def _element(scope: _Scope, element: str, props: tuple[Prop, ...], schema: Struc
             values[f.name] = value
             continue
         raw, raw_type, src_pos, src_name = _source(scope, rule)
-        given = empty_as_null(raw, raw_type)
+        given = raw if rule.keep_empty else empty_as_null(raw, raw_type)
         converted = coerce(given, raw_type, f.dataType)
         if rule.default is not None:
             fallback = coerce(F.lit(rule.default), StringType(), f.dataType)
@@ -186,7 +186,7 @@ def _as_is_schema(dtype: DataType) -> StructType:
 
 
 def _as_is_props(schema: StructType) -> tuple[Prop, ...]:
-    return tuple(Prop(f.name, f.name) for f in schema.fields)
+    return tuple(Prop(f.name, f.name, keep_empty=True) for f in schema.fields)
 
 
 def slot_column(df: DataFrame, slot: VertexSlot, mode: str = "plain") -> Column:
@@ -264,6 +264,9 @@ def build_subgraphs(df: DataFrame, mapping: Mapping, keep: list[str] | None = No
     the record. ``mode`` selects the identity hash (see :mod:`graphloom.functions.identity`).
     """
     keep = list(keep if keep is not None else df.columns)
+    clash = {s.slot for s in mapping.vertices} & set(keep)
+    if clash:
+        raise ValueError(f"mapping {mapping.name}: slot names {sorted(clash)} collide with record columns")
     slot_cols = [slot_column(df, s, mode).alias(s.slot) for s in mapping.vertices]
     edge_prop_cols = [_edge_props(df, r, mode).alias(f"_ep{i}") for i, r in enumerate(mapping.edges)]
     caller = (reasons if reasons is not None else F.array().cast("array<string>")).alias("_reasons")
