@@ -33,7 +33,7 @@ def builder(app: str = "graphloom", master: str | None = None, conf: dict[str, s
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder of ``spark.checkpoint.dir``. Jobs refuse to run without one."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs write their outputs under it")
     return path.rstrip("/")

@@ -34,7 +34,18 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
 
 @dataclass(frozen=True)
 class GraphStore:
+    """A graph's tables under ``root``. With ``epoch`` set (a streaming micro-batch), every table
+    gains a leading ``epoch`` partition: a retried micro-batch rewrites only its own partitions,
+    and readers of earlier state filter ``epoch < N``."""
+
     root: str
+    epoch: int | None = None
+
+    def _write(self, df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+        if self.epoch is not None:
+            df = df.withColumn("epoch", F.lit(self.epoch).cast("long"))
+            partition_by = ["epoch", *partition_by]
+        write_partitions(df, path, partition_by, fmt)
 
     @property
     def vertices_path(self) -> str:
@@ -62,25 +73,30 @@ class GraphStore:
 
     def write_vertices(self, vertices: DataFrame) -> None:
         """Insert vertices: one table per label, each partitioned by graph and batch."""
-        write_partitions(vertices.select(*VERTEX_COLUMNS), self.vertices_path, ["label", "graph_name", "batch_id"])
+        self._write(vertices.select(*VERTEX_COLUMNS), self.vertices_path, ["label", "graph_name", "batch_id"])
 
     def write_edges(self, edges: DataFrame) -> None:
         """Insert edges; parallel edges and self-loops are kept."""
-        write_partitions(edges.select(*EDGE_COLUMNS), self.edges_path, ["graph_name", "batch_id"])
+        self._write(edges.select(*EDGE_COLUMNS), self.edges_path, ["graph_name", "batch_id"])
 
     def update_identity_index(self, entries: DataFrame) -> None:
         """Record identity -> id for newly created shared vertices."""
-        write_partitions(entries.select(*INDEX_COLUMNS), self.index_path, ["graph_name", "batch_id"])
+        self._write(entries.select(*INDEX_COLUMNS), self.index_path, ["graph_name", "batch_id"])
 
     def write_rejects(self, rejects: DataFrame, fmt: str = "parquet") -> None:
         """Failed records in their source schema plus their reasons, ready to replay."""
-        write_partitions(rejects, self.rejects_path, ["batch_id"], fmt)
+        self._write(rejects, self.rejects_path, ["batch_id"], fmt)
 
     def write_receipts(self, receipts: DataFrame) -> None:
-        write_partitions(receipts, self.receipts_path, ["batch_id"], "json")
+        self._write(receipts, self.receipts_path, ["batch_id"], "json")
+
+    def write_table(self, df: DataFrame, name: str) -> None:
+        """Any other table of the store (summaries, metrics), under the store's epoch if any."""
+        self._write(df, f"{self.root}/{name}", [])
 
     def read(self, spark: SparkSession, table: str) -> DataFrame | None:
-        path = getattr(self, f"{table}_path")
+        """A table of the store, or None when it was never written."""
+        path = getattr(self, f"{table}_path", None) or f"{self.root}/{table}"
         try:
             return spark.read.format("json" if table in ("receipts", "dumps") else "parquet").load(path)
         except Exception as exc:  # a table that was never written
