@@ -238,21 +238,45 @@ def _ok(e: Column) -> Column:
     return e["present"] & e["valid"]
 
 
-def _edge_pairs(rule: EdgeRule, i: int, ep: Column) -> Column:
-    """Every (src element, dst element) pair of one rule: 1 x 1, 1 x n, n x 1 or m x n."""
+def _single(slot: str) -> Column:
+    """The one element of a non-array slot; plain column access, inside generated code."""
+    return F.col(slot)[0]
 
-    def inner(a: Column) -> Column:
-        def pair(b: Column) -> Column:
-            return F.struct(
-                F.lit(i).alias("rule"), F.lit(rule.label).alias("label"),
-                F.lit(rule.src).alias("src_slot"), a["pos"].alias("src_pos"), a["identity"].alias("src_identity"),
-                F.lit(rule.dst).alias("dst_slot"), b["pos"].alias("dst_pos"), b["identity"].alias("dst_identity"),
-                (_ok(a) & _ok(b)).alias("ends_ok"),
-                (_ok(a) & _ok(b) & ep["valid"]).alias("ok"),
-            )
-        return F.transform(F.col(rule.dst), pair)
 
-    return F.flatten(F.transform(F.col(rule.src), inner))
+def _keep_if(cond: Column, arr: Column) -> Column:
+    """``arr`` when ``cond`` holds, else an empty array of the same type; no lambda needed."""
+    return F.when(cond, arr).otherwise(F.slice(arr, 1, 0))
+
+
+def _pair(rule: EdgeRule, i: int, ep: Column, a: Column, b: Column) -> Column:
+    return F.struct(
+        F.lit(i).alias("rule"), F.lit(rule.label).alias("label"),
+        F.lit(rule.src).alias("src_slot"), a["pos"].alias("src_pos"), a["identity"].alias("src_identity"),
+        F.lit(rule.dst).alias("dst_slot"), b["pos"].alias("dst_pos"), b["identity"].alias("dst_identity"),
+        (_ok(a) & _ok(b)).alias("ends_ok"),
+        (_ok(a) & _ok(b) & ep["valid"]).alias("ok"),
+    )
+
+
+def _edge_pairs(mapping: Mapping, rule: EdgeRule, i: int, ep: Column) -> Column:
+    """Every (src element, dst element) pair of one rule: 1 x 1, 1 x n, n x 1 or m x n.
+
+    Only array ends use higher-order functions, which Spark evaluates outside generated code;
+    a rule between two single slots is one struct."""
+    src_array, dst_array = mapping.slot(rule.src).is_array, mapping.slot(rule.dst).is_array
+    if not src_array and not dst_array:
+        return F.array(_pair(rule, i, ep, _single(rule.src), _single(rule.dst)))
+    if not src_array:
+        return F.transform(F.col(rule.dst), lambda b: _pair(rule, i, ep, _single(rule.src), b))
+    if not dst_array:
+        return F.transform(F.col(rule.src), lambda a: _pair(rule, i, ep, a, _single(rule.dst)))
+    return F.flatten(F.transform(F.col(rule.src), lambda a: F.transform(F.col(rule.dst), lambda b: _pair(rule, i, ep, a, b))))
+
+
+def _kept_count(mapping: Mapping, slot: str) -> Column:
+    if mapping.slot(slot).is_array:
+        return F.size(F.filter(F.col(slot), _ok))
+    return F.when(_ok(_single(slot)), F.lit(1)).otherwise(F.lit(0))
 
 
 def build_subgraphs(df: DataFrame, mapping: Mapping, keep: list[str] | None = None,
@@ -274,38 +298,65 @@ def build_subgraphs(df: DataFrame, mapping: Mapping, keep: list[str] | None = No
     staged = df.select(*[F.col(f"`{k}`") for k in keep], *slot_cols, *edge_prop_cols, caller)
 
     edge_arrays = []
+    edge_counts = []
     failures = []
     for i, rule in enumerate(mapping.edges):
         ep = F.col(f"_ep{i}")
-        pairs = _edge_pairs(rule, i, ep)
+        pairs = _edge_pairs(mapping, rule, i, ep)
         edge_arrays.append(pairs)
+        single = not mapping.slot(rule.src).is_array and not mapping.slot(rule.dst).is_array
+        if single:
+            a, b = _single(rule.src), _single(rule.dst)
+            edge_counts.append(F.when(_ok(a) & _ok(b) & ep["valid"], F.lit(1)).otherwise(F.lit(0)))
+        else:
+            edge_counts.append(F.size(F.filter(pairs, lambda p: p["ok"])))
         if rule.required:
-            failures.append(F.when(F.exists(pairs, lambda p: ~p["ends_ok"]), F.lit(f"edge_end:{rule.label}:{rule.src}->{rule.dst}")))
-            failures.append(F.when((F.size(pairs) > 0) & ~ep["valid"], F.lit(f"edge_props:{rule.label}")))
+            label = F.lit(f"edge_end:{rule.label}:{rule.src}->{rule.dst}")
+            if single:
+                failures.append(F.when(~(_ok(_single(rule.src)) & _ok(_single(rule.dst))), label))
+                failures.append(F.when(~ep["valid"], F.lit(f"edge_props:{rule.label}")))
+            else:
+                failures.append(F.when(F.exists(pairs, lambda p: ~p["ends_ok"]), label))
+                failures.append(F.when((F.size(pairs) > 0) & ~ep["valid"], F.lit(f"edge_props:{rule.label}")))
     for s in mapping.vertices:
         if s.required:
             if s.is_array:
                 failures.append(F.when(F.exists(F.col(s.slot), lambda e: e["present"] & ~e["valid"]), F.lit(f"vertex:{s.slot}")))
             else:
-                failures.append(F.when(F.exists(F.col(s.slot), lambda e: ~_ok(e)), F.lit(f"vertex:{s.slot}")))
+                failures.append(F.when(~_ok(_single(s.slot)), F.lit(f"vertex:{s.slot}")))
 
-    error_parts = [F.flatten(F.transform(F.col(s.slot), lambda e: e["errors"])) for s in mapping.vertices]
+    error_parts = [F.flatten(F.transform(F.col(s.slot), lambda e: e["errors"])) if s.is_array else _single(s.slot)["errors"]
+                   for s in mapping.vertices]
     error_parts += [F.col(f"_ep{i}")["errors"] for i in range(len(mapping.edges))]
     field_errors = F.array_sort(F.array_distinct(F.flatten(F.array(*error_parts)))) if error_parts else F.array().cast(ArrayType(ERROR_TYPE))
     failure_arr = F.concat(F.col("_reasons"), F.array_compact(F.array(*failures))) if failures else F.col("_reasons")
     edges = F.flatten(F.array(*edge_arrays)) if edge_arrays else F.array()
+    kept_edges = sum(edge_counts, F.lit(0)) if edge_counts else F.lit(0)
+    kept_vertices = sum((_kept_count(mapping, s.slot) for s in mapping.vertices), F.lit(0))
 
     stage2 = staged.select(
         *[F.col(f"`{k}`") for k in keep],
         *[F.col(s.slot) for s in mapping.vertices],
         *[F.col(f"_ep{i}") for i in range(len(mapping.edges))],
         edges.alias("_edges"),
+        kept_vertices.cast("int").alias("_kept_vertices"),
+        kept_edges.cast("int").alias("_kept_edges"),
         field_errors.alias("_field_errors"),
         failure_arr.alias("_failures"),
     )
     return stage2.withColumn("_accepted", F.size("_failures") == 0)
 
 
+def props_as_map(props: Column, schema_fields: list[str]) -> Column:
+    """Typed element properties as ``map<string,string>``, one shape for every label."""
+    return _props_map(props, schema_fields)
+
+
+def slot_fields(df: DataFrame, slot: str) -> list[str]:
+    """The target field names of a slot column of a subgraph frame."""
+    return _slot_fields(df, slot)
+
+
 def _props_map(props: Column, schema_fields: list[str]) -> Column:
     if not schema_fields:
         return F.create_map().cast("map<string,string>")
@@ -334,8 +385,13 @@ def vertices_of(sub: DataFrame, mapping: Mapping, keep: list[str], only_valid: b
     parts = []
     for s in mapping.vertices:
         fields = _slot_fields(sub, s.slot)
-        arr = F.filter(F.col(s.slot), _ok) if only_valid else F.col(s.slot)
-        parts.append(F.transform(arr, _vertex_struct(s, fields)))
+        if s.is_array:
+            arr = F.filter(F.col(s.slot), _ok) if only_valid else F.col(s.slot)
+            parts.append(F.transform(arr, _vertex_struct(s, fields)))
+        else:
+            e = _single(s.slot)
+            one = F.array(_vertex_struct(s, fields)(e))
+            parts.append(_keep_if(_ok(e), one) if only_valid else one)
     return sub.select(*[F.col(f"`{k}`") for k in keep], F.inline(F.concat(*parts)))
 
 
@@ -351,22 +407,21 @@ def edges_of(sub: DataFrame, mapping: Mapping, keep: list[str], only_ok: bool =
     """One row per kept edge: ``keep`` columns, rule, label, both ends (slot, pos) and props."""
     ep_fields = {i: sub.schema[f"_ep{i}"].dataType["props"].dataType.fieldNames() for i in range(len(mapping.edges))}
     props_by_rule = F.array(*[_props_map(F.col(f"_ep{i}")["props"], ep_fields[i]) for i in range(len(mapping.edges))])
-    arr = F.filter("_edges", lambda e: e["ok"]) if only_ok else F.col("_edges")
-    return (sub.select(*[F.col(f"`{k}`") for k in keep], props_by_rule.alias("_eprops"), F.inline(arr))
-            .withColumn("properties", F.element_at("_eprops", F.col("rule") + 1))
+    out = sub.select(*[F.col(f"`{k}`") for k in keep], props_by_rule.alias("_eprops"), F.inline("_edges"))
+    if only_ok:
+        out = out.where(F.col("ok"))
+    return (out.withColumn("properties", F.element_at("_eprops", F.col("rule") + 1))
             .drop("_eprops", "ends_ok"))
 
 
-def count_vertices(mapping: Mapping) -> Column:
+def count_vertices(mapping: Mapping | None = None) -> Column:
     """Surviving vertices per record, computed without exploding."""
-    total = F.lit(0)
-    for s in mapping.vertices:
-        total = total + F.size(F.filter(F.col(s.slot), _ok))
-    return total.cast("int")
+    return F.col("_kept_vertices")
 
 
 def count_edges() -> Column:
-    return F.size(F.filter("_edges", lambda e: e["ok"])).cast("int")
+    """Kept edges per record, computed without exploding."""
+    return F.col("_kept_edges")
 
 
 def reasons_of(errors: Column | None = None) -> Column:

@@ -134,12 +134,14 @@ def _shared_struct(label: str, fields: list[str]):
     return make
 
 
-def _shared_structs() -> Column:
+def _shared_structs() -> list[tuple[Column, Column]]:
+    """(valid, vertex struct) of each shared slot, in slot order, by plain column access."""
     parts = []
     for slot, label in SHARED_SLOTS.items():
         fields = TRANSFER.slot(slot).schema.fieldNames()
-        parts.append(F.transform(F.filter(F.col(slot), lambda e: e["present"] & e["valid"]), _shared_struct(label, fields)))
-    return F.concat(*parts)
+        e = F.col(slot)[0]
+        parts.append((e["present"] & e["valid"], _shared_struct(label, fields)(e)))
+    return parts
 
 
 def shared_uses(sub: DataFrame, keep: list[str]) -> DataFrame:
@@ -148,9 +150,17 @@ def shared_uses(sub: DataFrame, keep: list[str]) -> DataFrame:
     return sub.select(*keep, F.inline(first_per_identity(_shared_structs())))
 
 
-def first_per_identity(arr: Column) -> Column:
-    """Keep the first element of each identity, in array order."""
-    return F.filter(arr, lambda x, i: ~F.exists(F.slice(arr, 1, i), lambda y: y["identity"] == x["identity"]))
+def first_per_identity(parts: list[tuple[Column, Column]]) -> Column:
+    """The valid vertices, keeping the first of each identity in slot order."""
+    kept = []
+    for k, (ok, v) in enumerate(parts):
+        earlier = [pv["identity"] == v["identity"] for pok, pv in parts[:k]]
+        seen = F.lit(False)
+        for (pok, _), same in zip(parts[:k], earlier):
+            seen = seen | (pok & same)
+        one = F.array(v)
+        kept.append(F.when(ok & ~seen, one).otherwise(F.slice(one, 1, 0)))
+    return F.concat(*kept)
 
 
 def _distinct_shared_in_record() -> Column:

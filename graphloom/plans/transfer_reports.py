@@ -13,7 +13,7 @@ from graphloom.functions.identity import plain_identity
 from graphloom.functions.ids import element_id
 from graphloom.functions.properties import default_from_attributes, dropped_micros, normalize_timestamp
 from graphloom.operators.identity import index_by_key
-from graphloom.operators.subgraph import count_edges, count_vertices, reasons_of, typed_vertices
+from graphloom.operators.subgraph import count_edges, count_vertices, props_as_map, slot_fields, typed_vertices
 from graphloom.operators.validate import gate_batches
 from graphloom.plans import transfer as T
 from graphloom.sources.feeds import blank, owned_records, read_table, with_batch_context
@@ -238,17 +238,17 @@ FROM judged WHERE NOT ok
 
 def subgraph_documents(sub: DataFrame) -> DataFrame:
     """One JSON-ready subgraph document per accepted record: new vertices and edges."""
-    vertex_parts = [_doc_vertex(s.slot, s.label) for s in T.TRANSFER.vertices]
+    vertex_parts = [_doc_vertex(s.slot, s.label, slot_fields(sub, s.slot)) for s in T.TRANSFER.vertices]
     return sub.where("_accepted").select(
         "record_id", F.concat(*vertex_parts).alias("newVertices"),
         F.transform(F.filter("_edges", lambda e: e["ok"]),
                     lambda e: F.struct(e["label"].alias("label"), e["src_slot"].alias("from"), e["dst_slot"].alias("to"))).alias("edges"))
 
 
-def _doc_vertex(slot: str, label: str) -> Column:
+def _doc_vertex(slot: str, label: str, fields: list[str]) -> Column:
     def make(e: Column) -> Column:
         return F.struct(F.lit(slot).alias("slot"), F.lit(label).alias("label"), e["identity"].alias("identity"),
-                        e["props"].alias("properties"))
+                        props_as_map(e["props"], fields).alias("properties"))
     return F.transform(F.col(slot), make)
 
 
