@@ -208,8 +208,8 @@ def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | N
     """
     at = run_instant(run_at)
     sub = transfer_subgraphs(records).checkpoint(eager=True)  # cut lineage: every write below reads this once
-    plan = plan_transfer_load_from(sub, index)
-    identities = plan.identities.checkpoint(eager=True)
+    identities = identities_of(sub, index).checkpoint(eager=True)
+    summary = summary_of(sub, identities)
 
     maxima = []
     if index is not None:
@@ -259,29 +259,40 @@ def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | N
     store.update_identity_index(ids.where("created").select("identity", "vertex_id", "graph_name", "batch_id"))
     store.write_rejects(rejects_of(sub, [c for c in records.columns]))
     store.write_receipts(receipts_of(acc, ids))
-    return TransferPlan(sub, accepted, identities, plan.summary)
+    return TransferPlan(sub, accepted, identities, summary)
 
 
-def plan_transfer_load_from(sub: DataFrame, index: DataFrame | None) -> TransferPlan:
-    """:func:`plan_transfer_load` over an already built (and checkpointed) subgraph frame."""
+def identities_of(sub: DataFrame, index: DataFrame | None) -> DataFrame:
+    """Per (graph, identity) of the accepted records: label, first record and its batch, number of
+    records using it, and the stored id when the index has it."""
     accepted = sub.where("_accepted")
-    keep = ["record_id", "batch_id", "graph_name", "arrived_at"]
-    uses = shared_uses(accepted, keep)
+    uses = shared_uses(accepted, ["record_id", "batch_id", "graph_name", "arrived_at"])
     firsts = first_occurrences(uses, ["graph_name", "identity"], record_order(),
                                ["label", "record_id", "batch_id", "properties"], count_col="records")
-    identities = resolve_existing(firsts.withColumnRenamed("record_id", "first_record_id"), index)
+    return resolve_existing(firsts.withColumnRenamed("record_id", "first_record_id"), index)
+
+
+def summary_of(sub: DataFrame, identities: DataFrame) -> DataFrame:
+    """Per record: status, vertices it created, shared vertices it reused, edges."""
     new_by_record = (identities.where(F.col("stored_id").isNull())
                      .groupBy(F.col("first_record_id").alias("record_id")).agg(F.count(F.lit(1)).alias("_new")))
     per_record = len(PER_RECORD_SLOTS)
-    summary = (sub.select("record_id", "batch_id", "graph_name", "_accepted", _distinct_shared_in_record().alias("_shared"),
-                          count_edges().alias("_edges"))
-               .join(new_by_record, "record_id", "left")
-               .select("record_id", "batch_id", "graph_name",
-                       F.when(F.col("_accepted"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-                       F.when(F.col("_accepted"), F.coalesce("_new", F.lit(0)) + per_record).otherwise(0).cast("int").alias("new_vertices"),
-                       F.when(F.col("_accepted"), F.col("_shared") - F.coalesce("_new", F.lit(0))).otherwise(0).cast("int").alias("reused_vertices"),
-                       F.when(F.col("_accepted"), F.col("_edges")).otherwise(0).cast("int").alias("edges")))
-    return TransferPlan(sub, accepted, identities, summary)
+    acc = F.col("_accepted")
+    new = F.coalesce("_new", F.lit(0))
+    return (sub.select("record_id", "batch_id", "graph_name", "_accepted", _distinct_shared_in_record().alias("_shared"),
+                       count_edges().alias("_edges"))
+            .join(new_by_record, "record_id", "left")
+            .select("record_id", "batch_id", "graph_name",
+                    F.when(acc, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+                    F.when(acc, new + per_record).otherwise(0).cast("int").alias("new_vertices"),
+                    F.when(acc, F.col("_shared") - new).otherwise(0).cast("int").alias("reused_vertices"),
+                    F.when(acc, F.col("_edges")).otherwise(0).cast("int").alias("edges")))
+
+
+def plan_transfer_load_from(sub: DataFrame, index: DataFrame | None) -> TransferPlan:
+    """:func:`plan_transfer_load` over an already built subgraph frame."""
+    identities = identities_of(sub, index)
+    return TransferPlan(sub, sub.where("_accepted"), identities, summary_of(sub, identities))
 
 
 def receipts_of(accepted: DataFrame, ids: DataFrame) -> DataFrame:
@@ -319,8 +330,8 @@ def load_store(spark: SparkSession, root: str, run_at: str = "2026-03-01T00:00:0
     records = transfer_records(spark, root)
     index = read_table(spark, root, "identity_index")
     plan = load_transfers(spark, records, index, store, run_at=run_at)
-    metrics_of(plan.summary).write.mode("overwrite").parquet(metrics)
     plan.summary.write.mode("overwrite").parquet(f"{store.root}/summary")
+    metrics_of(spark.read.parquet(f"{store.root}/summary")).write.mode("overwrite").parquet(metrics)
     return store
 
 

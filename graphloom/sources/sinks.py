@@ -1,17 +1,18 @@
 """Writing a graph: vertex tables per label, edges, the identity index, rejects, receipts, dumps.
 
-A store is a folder. Every table is Parquet (receipts and dumps are JSON lines) partitioned so
-that a rerun of the same batches overwrites exactly the partitions it wrote before: with dynamic
-partition overwrite a replay adds nothing and never touches other batches.
+A store is a folder. Every table is Parquet (receipts and dumps are JSON lines) partitioned by the
+load that wrote it (``epoch``: one per batch load or streaming micro-batch), then by label and graph.
+A rerun of a load overwrites exactly that load's partitions (dynamic partition overwrite), so a
+replay adds nothing and never touches other loads. Batch ids stay ordinary columns: at scale a
+directory per delivered batch would mean millions of tiny files.
 
 ::
 
-    <root>/vertices/label=<label>/graph_name=<g>/batch_id=<b>/
-    <root>/edges/graph_name=<g>/batch_id=<b>/
-    <root>/identity_index/graph_name=<g>/batch_id=<b>/
-    <root>/rejects/batch_id=<b>/
-    <root>/receipts/batch_id=<b>/          (JSON lines)
-    <root>/dumps/                          (JSON lines, one subgraph document per record)
+    <root>/vertices/epoch=<n>/label=<label>/graph_name=<g>/
+    <root>/edges/epoch=<n>/graph_name=<g>/
+    <root>/identity_index/epoch=<n>/graph_name=<g>/
+    <root>/rejects/epoch=<n>/
+    <root>/receipts/epoch=<n>/             (JSON lines)
 """
 
 from __future__ import annotations
@@ -34,18 +35,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
 
 @dataclass(frozen=True)
 class GraphStore:
-    """A graph's tables under ``root``. With ``epoch`` set (a streaming micro-batch), every table
-    gains a leading ``epoch`` partition: a retried micro-batch rewrites only its own partitions,
-    and readers of earlier state filter ``epoch < N``."""
+    """A graph's tables under ``root``, written by load ``epoch`` (a batch load or a streaming
+    micro-batch). A retried load rewrites only its own partitions; readers of earlier state
+    filter ``epoch < N``."""
 
     root: str
-    epoch: int | None = None
+    epoch: int = 0
 
     def _write(self, df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-        if self.epoch is not None:
-            df = df.withColumn("epoch", F.lit(self.epoch).cast("long"))
-            partition_by = ["epoch", *partition_by]
-        write_partitions(df, path, partition_by, fmt)
+        df = df.withColumn("epoch", F.lit(self.epoch).cast("long"))
+        write_partitions(df, path, ["epoch", *partition_by], fmt)
 
     @property
     def vertices_path(self) -> str:
@@ -73,22 +72,22 @@ class GraphStore:
 
     def write_vertices(self, vertices: DataFrame) -> None:
         """Insert vertices: one table per label, each partitioned by graph and batch."""
-        self._write(vertices.select(*VERTEX_COLUMNS), self.vertices_path, ["label", "graph_name", "batch_id"])
+        self._write(vertices.select(*VERTEX_COLUMNS), self.vertices_path, ["label", "graph_name"])
 
     def write_edges(self, edges: DataFrame) -> None:
         """Insert edges; parallel edges and self-loops are kept."""
-        self._write(edges.select(*EDGE_COLUMNS), self.edges_path, ["graph_name", "batch_id"])
+        self._write(edges.select(*EDGE_COLUMNS), self.edges_path, ["graph_name"])
 
     def update_identity_index(self, entries: DataFrame) -> None:
         """Record identity -> id for newly created shared vertices."""
-        self._write(entries.select(*INDEX_COLUMNS), self.index_path, ["graph_name", "batch_id"])
+        self._write(entries.select(*INDEX_COLUMNS), self.index_path, ["graph_name"])
 
     def write_rejects(self, rejects: DataFrame, fmt: str = "parquet") -> None:
         """Failed records in their source schema plus their reasons, ready to replay."""
-        self._write(rejects, self.rejects_path, ["batch_id"], fmt)
+        self._write(rejects, self.rejects_path, [], fmt)
 
     def write_receipts(self, receipts: DataFrame) -> None:
-        self._write(receipts, self.receipts_path, ["batch_id"], "json")
+        self._write(receipts, self.receipts_path, [], "json")
 
     def write_table(self, df: DataFrame, name: str) -> None:
         """Any other table of the store (summaries, metrics), under the store's epoch if any."""
