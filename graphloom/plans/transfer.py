@@ -176,6 +176,7 @@ class TransferPlan:
     accepted: DataFrame     # accepted records only
     identities: DataFrame   # per (graph_name, identity): label, first record, uses, stored_id
     summary: DataFrame      # per record: status, new_vertices, reused_vertices, edges
+    next_ids: tuple[int, int] | None = None  # first free vertex and edge id after a load
 
 
 def plan_transfer_load(records: DataFrame, index: DataFrame | None) -> TransferPlan:
@@ -198,12 +199,13 @@ def rejects_of(sub: DataFrame, source_columns: list[str]) -> DataFrame:
 
 def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | None, store: GraphStore,
                    run_at: _dt.datetime | str | None = None, stored_vertices: DataFrame | None = None,
-                   stored_edges: DataFrame | None = None) -> TransferPlan:
+                   stored_edges: DataFrame | None = None, id_floor: tuple[int, int] | None = None) -> TransferPlan:
     """Load transfer records into ``store``: vertex tables per label, edges, new identity index
     entries, rejects and receipts. Every id is a function of the input, so a rerun rewrites the
     same partitions with the same rows and adds nothing.
 
-    New vertex ids continue after the largest id of the index (and of ``stored_vertices``); shared
+    New vertex ids continue after the largest id of the index (and of ``stored_vertices``), or
+    from ``id_floor`` (first free vertex and edge id) when the caller keeps that mark; shared
     vertices are numbered in (graph, identity) order, per-record vertices and edges by record id.
     """
     at = run_instant(run_at)
@@ -211,19 +213,23 @@ def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | N
     identities = identities_of(sub, index).checkpoint(eager=True)
     summary = summary_of(sub, identities)
 
-    maxima = []
-    if index is not None:
-        maxima.append(index.agg(F.max("vertex_id")).first()[0])
-    if stored_vertices is not None:
-        maxima.append(stored_vertices.agg(F.max("vertex_id")).first()[0])
-    base_v = max([m for m in maxima if m is not None], default=0) + 1
-    base_e = (stored_edges.agg(F.max("edge_id")).first()[0] or 0) + 1 if stored_edges is not None else 1
+    if id_floor is not None:
+        base_v, base_e = id_floor
+    else:
+        maxima = []
+        if index is not None:
+            maxima.append(index.agg(F.max("vertex_id")).first()[0])
+        if stored_vertices is not None:
+            maxima.append(stored_vertices.agg(F.max("vertex_id")).first()[0])
+        base_v = max([m for m in maxima if m is not None], default=0) + 1
+        base_e = (stored_edges.agg(F.max("edge_id")).first()[0] or 0) + 1 if stored_edges is not None else 1
 
     new_ids = assign_dense_ids(identities.where(F.col("stored_id").isNull()), ["graph_name", "identity"],
                                "vertex_id", base_v)
     n_new = new_ids.count()
     accepted = sub.where("_accepted")
     rec_no = assign_dense_ids(accepted.select("record_id"), ["record_id"], "rec_no", 0)
+    n_accepted = rec_no.count()
     acc = accepted.join(rec_no, "record_id")
 
     ids = identities.join(new_ids.select("graph_name", "identity", "vertex_id"), ["graph_name", "identity"], "left") \
@@ -259,7 +265,8 @@ def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | N
     store.update_identity_index(ids.where("created").select("identity", "vertex_id", "graph_name", "batch_id"))
     store.write_rejects(rejects_of(sub, [c for c in records.columns]))
     store.write_receipts(receipts_of(acc, ids))
-    return TransferPlan(sub, accepted, identities, summary)
+    next_ids = (base_v + n_new + n_accepted * len(PER_RECORD_SLOTS), base_e + n_accepted * len(TRANSFER.edges))
+    return TransferPlan(sub, accepted, identities, summary, next_ids)
 
 
 def identities_of(sub: DataFrame, index: DataFrame | None) -> DataFrame:

@@ -49,27 +49,36 @@ def read_documents(spark: SparkSession, out_path: str) -> DataFrame:
 
 def ingest_epoch(spark: SparkSession, rows: DataFrame, epoch: int, batches: DataFrame, base_index: DataFrame,
                  root: str, run_at: _dt.datetime | str | None = None) -> None:
-    """Load one micro-batch of transfer rows on top of the state of earlier epochs."""
+    """Load one micro-batch of transfer rows on top of the state of earlier epochs.
+
+    Earlier state is read with ``epoch < N`` only, so a retried micro-batch never sees its own
+    output. The first free vertex and edge ids are kept in a one-row-per-epoch table, so an epoch
+    never scans earlier vertices or edges to number its own."""
     store = GraphStore(root, epoch=epoch)
     earlier = GraphStore(root)
-    prior_summary = earlier.read(spark, "summary_table")
-    prior_index = earlier.read(spark, "index")
-    prior_vertices = earlier.read(spark, "vertices")
-    prior_edges = earlier.read(spark, "edges")
 
-    def before(df):
+    def before(table: str) -> DataFrame | None:
+        df = earlier.read(spark, table)
         return None if df is None else df.where(F.col("epoch") < epoch)
 
     records = owned_records(rows, batches)
-    done = before(prior_summary)
+    done = before("summary_table")
     if done is not None:
         records = records.join(done.select("record_id"), "record_id", "left_anti")
     index = base_index.select("identity", "vertex_id", "graph_name", "batch_id")
-    if before(prior_index) is not None:
-        index = index.unionByName(before(prior_index).select("identity", "vertex_id", "graph_name", "batch_id"))
-    plan = T.load_transfers(spark, records, index, store, run_at=run_at,
-                            stored_vertices=before(prior_vertices), stored_edges=before(prior_edges))
+    prior_index = before("index")
+    if prior_index is not None:
+        index = index.unionByName(prior_index.select("identity", "vertex_id", "graph_name", "batch_id"))
+    marks = before("id_marks")
+    floor = None
+    if marks is not None:
+        row = marks.agg(F.max("next_vertex_id"), F.max("next_edge_id")).first()
+        floor = (row[0], row[1]) if row[0] is not None else None
+    if floor is None:
+        floor = ((base_index.agg(F.max("vertex_id")).first()[0] or 0) + 1, 1)
+    plan = T.load_transfers(spark, records, index, store, run_at=run_at, id_floor=floor)
     store.write_table(plan.summary, "summary_table")
+    store.write_table(spark.createDataFrame([plan.next_ids], "next_vertex_id long, next_edge_id long"), "id_marks")
 
 
 def start_ingest(stream: DataFrame, batches: DataFrame, base_index: DataFrame, root: str, checkpoint: str,
