@@ -71,3 +71,43 @@ def dedup_vertices(vertices: DataFrame, keys: list[str], order: Column) -> DataF
     """One vertex per key; the first occurrence by ``order`` supplies every property."""
     payload = [c for c in vertices.columns if c not in keys]
     return first_occurrences(vertices, keys, order, payload, count_col="occurrences")
+
+
+def lookup_split_hot(rows: DataFrame, lookup: DataFrame, keys: list[str], weight: str) -> DataFrame:
+    """Inner-join ``rows`` to ``lookup`` (one row per key), splitting off hot keys.
+
+    ``weight`` on ``lookup`` counts the rows each key has in ``rows``. A key heavier than one
+    shuffle partition's fair share is hot; by construction there are fewer hot keys than shuffle
+    partitions, so they are joined by broadcast (a bound proven by the arithmetic, not hoped for),
+    and only the remaining keys go through a shuffle join, where no partition can hold more than
+    its share of any one key."""
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = lookup.agg(F.sum(weight)).first()[0] or 0
+    threshold = max(1, total // max(parts, 1))
+    hot = lookup.where(F.col(weight) > threshold).drop(weight)
+    cold = lookup.where(F.col(weight) <= threshold).drop(weight)
+    hot_keys = F.broadcast(hot.select(*keys))
+    hot_rows = rows.join(F.broadcast(hot), keys)
+    cold_rows = rows.join(hot_keys, keys, "left_anti").join(cold, keys)
+    return hot_rows.unionByName(cold_rows)
+
+
+def rank_within(df: DataFrame, group: str, order: str, rank_col: str) -> DataFrame:
+    """0-based rank of ``order`` within each ``group`` (values of ``order`` unique per group),
+    without sending a whole group to one task.
+
+    Range-partition on (group, order), number rows inside each partition, then add the rows of
+    the same group in all earlier partitions. The offsets table has one row per (partition,
+    group) pair present, and joins back on that pair."""
+    ordered = df.repartitionByRange(group, order).sortWithinPartitions(group, order)
+    pid = F.spark_partition_id()
+    local = (ordered.withColumn("_pid", pid)
+             .withColumn("_mono", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)))
+    local = local.checkpoint(eager=True)
+    first = local.groupBy("_pid", group).agg(F.min("_mono").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = first.select("_pid", group, "_start", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    return (local.join(offsets, ["_pid", group])
+            .withColumn(rank_col, (F.col("_before") + F.col("_mono") - F.col("_start")).cast("int"))
+            .drop("_pid", "_mono", "_start", "_before"))

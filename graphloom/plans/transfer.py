@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from graphloom.functions.ids import element_id, run_instant
+from graphloom.functions.ids import run_instant
 from graphloom.mapping import EdgeRule, Mapping, Prop, VertexSlot, target_field, target_schema
-from graphloom.operators.identity import assign_dense_ids, first_occurrences, index_by_key, resolve_existing
+from graphloom.operators.identity import assign_dense_ids, first_occurrences, lookup_split_hot, resolve_existing
 from graphloom.operators.subgraph import build_subgraphs, count_edges, edges_of, reasons_of, vertices_of
 from graphloom.sources.feeds import batch_reasons, distinct_records, owned_records, read_table
 from graphloom.sources.sinks import GraphStore
@@ -235,14 +235,14 @@ def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | N
     ids = identities.join(new_ids.select("graph_name", "identity", "vertex_id"), ["graph_name", "identity"], "left") \
         .select("graph_name", "identity", "label", "first_record_id", "batch_id",
                 F.coalesce("stored_id", "vertex_id").alias("vertex_id"), F.col("stored_id").isNull().alias("created"),
-                "properties")
+                "properties", "records")
 
     # Vertex ids per (record, slot): shared slots by lookup, per-record slots by arithmetic.
     keep = ["record_id", "batch_id", "graph_name", "rec_no"]
     slot_rows = vertices_of(acc, TRANSFER, keep)
-    shared_ids = (slot_rows.where(F.col("slot").isin(*SHARED_SLOTS))
-                  .join(ids.select("graph_name", "identity", "vertex_id"), ["graph_name", "identity"])
-                  .select("record_id", "slot", "vertex_id"))
+    shared_ids = lookup_split_hot(slot_rows.where(F.col("slot").isin(*SHARED_SLOTS)),
+                                  ids.select("graph_name", "identity", "vertex_id", "records"),
+                                  ["graph_name", "identity"], "records").select("record_id", "slot", "vertex_id")
     k = F.array_position(F.array(*[F.lit(s) for s in PER_RECORD_SLOTS]), F.col("slot")) - 1
     own = (slot_rows.where(F.col("slot").isin(*PER_RECORD_SLOTS))
            .withColumn("vertex_id", (F.lit(base_v + n_new) + F.col("rec_no") * len(PER_RECORD_SLOTS) + k).cast("long")))
@@ -306,8 +306,8 @@ def receipts_of(accepted: DataFrame, ids: DataFrame) -> DataFrame:
     """Per accepted record and distinct shared vertex: identity, label, whether this record created
     it, and its vertex id."""
     uses = shared_uses(accepted, ["record_id", "batch_id", "graph_name"])
-    return (uses.join(ids.select("graph_name", "identity", "vertex_id", "created", "first_record_id"),
-                      ["graph_name", "identity"])
+    return (lookup_split_hot(uses, ids.select("graph_name", "identity", "vertex_id", "created", "first_record_id", "records"),
+                             ["graph_name", "identity"], "records")
             .select("record_id", "identity", "label",
                     (F.col("created") & (F.col("first_record_id") == F.col("record_id"))).alias("created"),
                     "vertex_id", "batch_id"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 BATCH_COLUMNS = ["graph_name", "transition_name", "arrived_at", "attributes"]
 
@@ -55,12 +54,14 @@ def owned_records(records: DataFrame, batches: DataFrame, key: str = "record_id"
 
 def with_batch_context(records: DataFrame, batches: DataFrame, key: str = "record_id") -> DataFrame:
     """Every distinct (record, batch) with the batch's graph name, mapping name and attributes
-    unchanged, and the record's position within its batch (rank of its key, from 0)."""
-    pairs = records.select(key, "batch_id").distinct()
+    unchanged, and the record's position within its batch (rank of its key, from 0). The rank is
+    computed across partitions, so one very large batch is not sorted by a single task."""
+    from graphloom.operators.identity import rank_within
+
+    pairs = rank_within(records.select(key, "batch_id").distinct(), "batch_id", key, "position")
     ctx = batches.select("batch_id", "graph_name", "transition_name", "attributes")
-    pos = F.row_number().over(Window.partitionBy("batch_id").orderBy(key)) - 1
     return (pairs.join(ctx, "batch_id", "left")
-            .select(key, "batch_id", "graph_name", "transition_name", "attributes", pos.cast("int").alias("position")))
+            .select(key, "batch_id", "graph_name", "transition_name", "attributes", "position"))
 
 
 def blank(col: Column) -> Column:
