@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graphloom.operators.identity import first_occurrences
+from graphloom.operators.merge import unseen
 from graphloom.plans.social import user_sides
 from graphloom.sources.feeds import batch_reasons, earliest_first
 from graphloom.sources.sinks import GraphStore
@@ -29,7 +30,7 @@ def new_users(rows: DataFrame, batches: DataFrame, seen: DataFrame | None) -> Da
     order = earliest_first().withField("record_id", F.col("record_id"))
     firsts = first_occurrences(sides, KEY, order, ["record_id"], count_col=None).withColumnRenamed("record_id", "first_record_id")
     if seen is not None:
-        firsts = firsts.join(seen.select(*KEY), KEY, "left_anti")
+        firsts = unseen(firsts, seen, KEY)
     return firsts
 
 

@@ -6,7 +6,8 @@
 * :func:`start_ingest`: the full load per micro-batch (``foreachBatch``). Every table is written
   under the micro-batch's ``epoch`` partition, and each micro-batch reads only the state of earlier
   epochs, so a retried micro-batch rewrites the same rows and a restart resumes where the
-  checkpoint stopped. Records already loaded by an earlier epoch are skipped.
+  checkpoint stopped. Records already loaded by an earlier epoch are skipped: only the earlier
+  epochs' ids that this micro-batch holds are looked up (see :func:`graphloom.operators.merge.unseen`).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from graphloom.operators.merge import unseen
 from graphloom.operators.subgraph import count_edges, count_vertices
 from graphloom.plans import transfer as T
 from graphloom.sources.feeds import owned_records
@@ -64,7 +66,7 @@ def ingest_epoch(spark: SparkSession, rows: DataFrame, epoch: int, batches: Data
     records = owned_records(rows, batches)
     done = before("summary_table")
     if done is not None:
-        records = records.join(done.select("record_id"), "record_id", "left_anti")
+        records = unseen(records, done, ["record_id"])
     index = base_index.select("identity", "vertex_id", "graph_name", "batch_id")
     prior_index = before("index")
     if prior_index is not None:

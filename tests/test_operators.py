@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.graph import connected_components, top_k_per_group
 from graphloom.operators.identity import assign_dense_ids, first_occurrences, lookup_split_hot, rank_within
+from graphloom.operators.merge import unseen
 from graphloom.operators.writer_hook import index_feed, write_with
 
 
@@ -98,3 +99,16 @@ def test_writer_hook_keeps_every_response(spark):
     got = {r.record_id: (r.ok, r.result) for r in responses.collect()}
     assert got == {1: (True, '["id-a"]'), 2: (False, None)}
     assert [r.identity for r in index_feed(responses).collect()] == ["id-a"]
+
+
+def test_unseen_equals_anti_join(spark):
+    rng = random.Random(11)
+    seen = [(rng.choice(["a", "b", None]), rng.randrange(300)) for _ in range(2000)]  # repeated keys, null keys
+    rows = [(rng.choice(["a", "b", "c", None]), rng.randrange(400), i) for i in range(500)]
+    rows += rows[:50]  # repeated rows
+    s = spark.createDataFrame(seen, "g string, k long").repartition(6)
+    r = spark.createDataFrame(rows, "g string, k long, v long").repartition(3)
+    got = sorted((tuple(x) for x in unseen(r, s, ["g", "k"]).collect()), key=repr)
+    keys = {(g, k) for g, k in seen if g is not None}
+    want = sorted((x for x in rows if x[0] is None or (x[0], x[1]) not in keys), key=repr)
+    assert got == want
