@@ -8,13 +8,15 @@
   epochs, so a retried micro-batch rewrites the same rows and a restart resumes where the
   checkpoint stopped. Records already loaded by an earlier epoch are skipped: only the earlier
   epochs' ids that this micro-batch holds are looked up (see :func:`graphloom.operators.merge.unseen`).
+  Each micro-batch's totals are observed while its summary is written and kept per epoch
+  (:func:`read_epoch_metrics`).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +26,15 @@ from graphloom.plans import transfer as T
 from graphloom.sources.feeds import owned_records
 from graphloom.sources.sinks import GraphStore
 
+def epoch_metrics() -> list[Column]:
+    """Totals of one micro-batch, observed on the summary rows as they are written (no second pass)."""
+    return [
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.sum("new_vertices").cast("long").alias("new_vertices"),
+        F.sum("edges").cast("long").alias("edges"),
+    ]
+
 DOCUMENT_SCHEMA = "record_id long, new_vertices int, edges int, transaction_service string, amount double"
 
 
@@ -79,7 +90,12 @@ def ingest_epoch(spark: SparkSession, rows: DataFrame, epoch: int, batches: Data
     if floor is None:
         floor = ((base_index.agg(F.max("vertex_id")).first()[0] or 0) + 1, 1)
     plan = T.load_transfers(spark, records, index, store, run_at=run_at, id_floor=floor)
-    store.write_table(plan.summary, "summary_table")
+    seen = Observation(f"ingest_epoch_{epoch}")
+    store.write_table(plan.summary.observe(seen, *epoch_metrics()), "summary_table")
+    m = seen.get
+    store.write_table(spark.createDataFrame(
+        [(epoch, *[int(m.get(c) or 0) for c in ("records", "rejected", "new_vertices", "edges")])],
+        "micro_batch long, records long, rejected long, new_vertices long, edges long"), "epoch_metrics")
     store.write_table(spark.createDataFrame([plan.next_ids], "next_vertex_id long, next_edge_id long"), "id_marks")
 
 
@@ -96,6 +112,13 @@ def start_ingest(stream: DataFrame, batches: DataFrame, base_index: DataFrame, r
     return writer.start()
 
 
+def read_epoch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch: records loaded or rejected, new vertices and edges, as observed while the
+    micro-batch's summary was written."""
+    return spark.read.parquet(f"{root}/epoch_metrics").select(
+        "micro_batch", "records", "rejected", "new_vertices", "edges")
+
+
 def read_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per record loaded by the stream so far."""
     return spark.read.parquet(f"{root}/summary_table").select(
