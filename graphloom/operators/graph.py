@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from graphloom.operators.identity import lookup_split_hot
+
 
 def count_by_label(vertices: DataFrame) -> DataFrame:
     """Vertices per graph and label, and how many carry a content identity."""
@@ -70,42 +72,35 @@ def integrity_report(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         F.count_if(~F.col("src_present") | ~F.col("dst_present")).alias("dangling"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Undirected connected components: ``(vertex_id, component)`` where the component is the
     smallest vertex id reachable. ``links`` holds ``(src, dst)`` pairs.
 
     Alternates the large-star and small-star rounds of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n) rounds whatever the diameter.
-    Each round is a few aggregations and joins on vertex ids; lineage is cut with ``checkpoint()``
-    after every round, so a lost executor recomputes one round, not the whole loop.
+    MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n) rounds whatever the diameter,
+    until a round changes nothing. The root of a large component soon has most edges; such hot
+    vertices are looked up by broadcast, never shuffled to one task. Lineage is cut with
+    ``checkpoint()`` after every round, so a lost executor recomputes one round, not the whole loop.
     """
-    e = (links.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-         .where(F.col("u") != F.col("v")).distinct()).checkpoint(eager=True)
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-    def sym(df: DataFrame) -> DataFrame:
-        return df.select("u", "v").unionByName(df.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-    def large_star(df: DataFrame) -> DataFrame:
-        s = sym(df)
-        m = s.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        return (s.where(F.col("v") > F.col("u")).join(m, "u")
-                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
-    def small_star(df: DataFrame) -> DataFrame:
-        s = sym(df).where(F.col("v") <= F.col("u"))
-        m = s.groupBy("u").agg(F.min("v").alias("m"))
-        out = s.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        out = out.unionByName(m.select("u", F.col("m").alias("v")))
-        return out.where(F.col("u") != F.col("v")).distinct()
-
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    def star(pairs: DataFrame, smallest: Column) -> DataFrame:
+        """Point the other end of each pair at the smallest vertex next to ``u``."""
+        least = pairs.groupBy("u").agg(smallest.alias("m"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+        return lookup_split_hot(pairs, least, ["u"], "n")
+
+    e = (links.select(F.least("src", "dst").alias("v"), F.greatest("src", "dst").alias("u"))
+         .where(F.col("u") != F.col("v")).distinct()).checkpoint(eager=True)
+    before = None
+    while (now := state(e)) != before and now[0]:
+        before = now
+        both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (star(both, F.least(F.min("v"), F.min("u"))).where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()).checkpoint(eager=True)
+        small = star(large, F.min("v"))
+        e = (small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
+             .where(F.col("u") != F.col("v")).distinct()).checkpoint(eager=True)
     # Converged: every edge (u, v) points from a vertex to its component's smallest id.
     roots = e.groupBy("u").agg(F.min("v").alias("component"))
     return (nodes.select("vertex_id").distinct()
