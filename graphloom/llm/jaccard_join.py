@@ -64,16 +64,34 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """For a set of hashes, a bitmap of two to four bits each: whether an odd number of them falls in a slot.
+
+    Two bitmaps differ in no more places than the sets do, which rules out most pairs at a fiftieth of the
+    size of the sets.
+    """
+    width = max(3, int(len(hashes)).bit_length() + 1)
+    return np.packbits(np.bincount((hashes >> np.uint64(64 - width)).astype(np.int64), minlength=1 << width) & 1).tobytes()
+
+
+def may_be_alike(one: bytes, n_one: int, other: bytes, n_other: int) -> bool:
+    """False if sets of these sizes and bitmaps can't have a similarity of 0.8."""
+    a, b = (np.unpackbits(np.frombuffer(x, np.uint8)) for x in sorted((one, other), key=len))
+    while len(b) > len(a):
+        b = b[::2] ^ b[1::2]
+    return 5 * min(n_one, n_other) >= 4 * max(n_one, n_other) and 9 * int((a != b).sum()) <= n_one + n_other
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
 def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per document: the size of its shingle set, 128 bits that name the set, its group and its prefix."""
+    """Per document: the size of its shingle set, 128 bits that name the set, its group, its prefix and its bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = []
+        parts, bits = [], []
         for _, _, data, offsets in slices(batch.column(1)):
             h, sizes = shingle_sets(data, offsets, shared.value)
             first = np.cumsum(sizes) - sizes
@@ -83,16 +101,25 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             if len(h):
                 a[filled], b[filled] = np.add.reduceat(mixed(h), first[filled]), np.add.reduceat(mixed(~h), first[filled])
                 group[filled] = np.add.reduceat(mixed(prefix ^ np.uint64(SHINGLE)), (np.cumsum(length) - length)[filled])
+            bits.extend(parity_bits(own) for own in np.split(h, first[1:]))
             parts.append((sizes, a, b, mixed(group + sizes.astype(np.uint64)), length, prefix))
         sizes, a, b, group, length, prefix = map(np.concatenate, zip(*parts))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), _signed(prefix))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), _signed(a), _signed(b), _signed(group), lists], ["doc_id", "n", "a", "b", "grp", "prefix"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), _signed(a), _signed(b), _signed(group), lists, pa.array(bits, pa.binary())], ["doc_id", "n", "a", "b", "grp", "prefix", "bits"])
 
-    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, n long, a long, b long, grp long, prefix array<long>")
+    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, n long, a long, b long, grp long, prefix array<long>, bits binary")
 
 
-def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _alike(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` (``x``, ``hub``) whose shingle sets have a similarity of 0.8 or more."""
+
+    def possible(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(*(c.to_pylist() for c in batch.columns[2:]))
+        return pa.RecordBatch.from_arrays(batch.columns[:2], ["x", "hub"]).filter(pa.array([may_be_alike(*row) for row in rows], pa.bool_()))
+
+    bitmaps = signed.select("doc_id", "n", "bits")
+    sized = pairs.join(bitmaps.toDF("x", "n_x", "bits_x"), "x").join(bitmaps.toDF("hub", "n_hub", "bits_hub"), "hub").where("5 * least(n_x, n_hub) >= 4 * greatest(n_x, n_hub)")
+    pairs = stored(per_batch(sized.select("x", "hub", "bits_x", "n_x", "bits_hub", "n_hub"), possible, "x long, hub long").distinct(), "possible_pairs")
     wanted = pairs.union(pairs.select("hub", "hub").distinct()).groupBy("x").agg(F.collect_set("hub").alias("hubs"))
     texts = docs.select(F.col("doc_id").cast("long").alias("x"), "text").join(stored(wanted, "texts_to_compare"), "x")
 
@@ -139,7 +166,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     between = between.join(leaders.withColumnRenamed("leader", "x"), "grp").join(leaders.select(F.col("grp").alias("hub"), F.col("leader").alias("other")), "hub")
     within = sets.join(leaders, "grp").where("rep != leader")
     tried = stored(between.select("x", F.col("other").alias("hub")).union(within.select("rep", "leader")), "hub_pairs")
-    links = stored(_alike(tried, docs), "hub_links")
+    links = stored(_alike(tried, signed, docs), "hub_links")
     nodes = sets.select(F.col("rep").alias("vertex_id"))
     parts = stored(connected_components(nodes, links), "hub_components")
 
@@ -152,7 +179,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & apart & sized).select(F.least("one.rep", "other.rep").alias("x"), F.greatest("one.rep", "other.rep").alias("hub")).distinct()
     rest = stored(rest.join(tried.select(F.least("x", "hub").alias("x"), F.greatest("x", "hub").alias("hub")), ["x", "hub"], "left_anti"), "pairs_left")
     if not rest.isEmpty():
-        joins = _alike(rest, docs)
+        joins = _alike(rest, signed, docs)
         merged = joins.join(parts.select(F.col("vertex_id").alias("src"), F.col("component").alias("u")), "src").join(parts.select(F.col("vertex_id").alias("dst"), F.col("component").alias("v")), "dst")
         whole = connected_components(parts.select(F.col("component").alias("vertex_id")).distinct(), merged.select(F.col("u").alias("src"), F.col("v").alias("dst")))
         parts = parts.join(whole.select(F.col("vertex_id").alias("component"), F.col("component").alias("root")), "component").select("vertex_id", F.col("root").alias("component"))
