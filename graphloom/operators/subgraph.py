@@ -98,7 +98,7 @@ def _source(scope: _Scope, rule: Prop) -> tuple[Column, DataType | None, int, st
                 col, dtype = col.getField(p), dtype[p].dataType
             return col, dtype, UNORDERED, src
         return scope.elem, scope.elem_type, UNORDERED, src
-    if src not in scope.df.columns and "." not in src and "/" not in src:
+    if src not in scope.df.columns and path_parts(src)[0] not in scope.df.columns:
         if rule.default is None:
             raise ValueError(f"property {rule.target!r}: source column {src!r} does not exist and has no default")
         return F.lit(None).cast("string"), StringType(), UNORDERED, src

@@ -28,7 +28,8 @@ from graphloom.functions.ids import run_instant
 from graphloom.mapping import EdgeRule, Mapping, Prop, VertexSlot, target_field, target_schema
 from graphloom.operators.identity import assign_dense_ids, first_occurrences, lookup_split_hot, resolve_existing
 from graphloom.operators.subgraph import build_subgraphs, count_edges, edges_of, reasons_of, vertices_of
-from graphloom.sources.feeds import batch_reasons, distinct_records, owned_records, read_table
+from graphloom.session import job_dir
+from graphloom.sources.feeds import BATCH_COLUMNS, batch_reasons, distinct_records, owned_records, read_table
 from graphloom.sources.sinks import GraphStore
 
 PERSON = target_schema(target_field("FirstName"), target_field("LastName"))
@@ -263,7 +264,7 @@ def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | N
     store.write_edges(edges)
 
     store.update_identity_index(ids.where("created").select("identity", "vertex_id", "graph_name", "batch_id"))
-    store.write_rejects(rejects_of(sub, [c for c in records.columns]))
+    store.write_rejects(rejects_of(sub, [c for c in records.columns if c not in BATCH_COLUMNS]))
     store.write_receipts(receipts_of(acc, ids))
     next_ids = (base_v + n_new + n_accepted * len(PER_RECORD_SLOTS), base_e + n_accepted * len(TRANSFER.edges))
     return TransferPlan(sub, accepted, identities, summary, next_ids)
@@ -314,31 +315,17 @@ def receipts_of(accepted: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Whole-load entry point: run once per input and store, then read its outputs.
+# Whole-load entry point
 
 
 def load_store(spark: SparkSession, root: str, run_at: str = "2026-03-01T00:00:00+00:00") -> GraphStore:
-    """Load the transfer feed under ``root`` into a store named after the input, once.
-
-    The store's metrics table is written last; when it exists the load is complete and is not
-    repeated. A rerun after a failure rewrites the same partitions with the same rows."""
-    import hashlib
-
-    from graphloom.session import job_dir
-
-    store = GraphStore(job_dir(spark, "transfer_load", run=hashlib.sha1(root.encode()).hexdigest()[:16]))
-    metrics = f"{store.root}/metrics"
-    try:
-        spark.read.parquet(metrics)
-        return store
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    """Load the transfer feed under ``root``, as it is now, into a new store."""
+    store = GraphStore(job_dir(spark, "transfer_load"))
     records = transfer_records(spark, root)
     index = read_table(spark, root, "identity_index")
     plan = load_transfers(spark, records, index, store, run_at=run_at)
-    plan.summary.write.mode("overwrite").parquet(f"{store.root}/summary")
-    metrics_of(spark.read.parquet(f"{store.root}/summary")).write.mode("overwrite").parquet(metrics)
+    plan.summary.write.parquet(f"{store.root}/summary")
+    metrics_of(spark.read.parquet(f"{store.root}/summary")).write.parquet(f"{store.root}/metrics")
     return store
 
 

@@ -17,7 +17,7 @@ from graphloom.operators.subgraph import count_edges, count_vertices, props_as_m
 from graphloom.operators.validate import gate_batches
 from graphloom.plans import transfer as T
 from graphloom.sources.feeds import blank, owned_records, read_table, with_batch_context
-from graphloom.sources.sinks import dump_subgraphs
+from graphloom.sources.sinks import GraphStore, dump_subgraphs
 
 PARTY_FIELDS = ["FirstName", "LastName", "StreetAddress", "City", "State", "Country", "PhoneNumber", "Email"]
 
@@ -107,7 +107,10 @@ FROM load GROUP BY batch_id
 
 def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted record and distinct shared vertex: identity, label, created, vertex id."""
-    store = T.load_store(spark, root)
+    return _receipts(spark, T.load_store(spark, root))
+
+
+def _receipts(spark: SparkSession, store: GraphStore) -> DataFrame:
     return (spark.read.schema("record_id long, identity string, label string, created boolean, vertex_id long, batch_id long")
             .json(store.receipts_path).drop("batch_id"))
 
@@ -115,9 +118,9 @@ def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
 def identity_index_update(spark: SparkSession, root: str) -> DataFrame:
     """The identity index entries the load appended: one per newly created shared vertex."""
     store = T.load_store(spark, root)
-    added = spark.read.parquet(store.index_path)
-    vertices = spark.read.parquet(store.vertices_path).select("vertex_id", "label")
-    receipts = ingest_receipts(spark, root).where("created").select("identity", "vertex_id", F.col("record_id").alias("first_record_id"))
+    added = store.read(spark, "identity_index")
+    vertices = store.read(spark, "vertices").select("vertex_id", "label")
+    receipts = _receipts(spark, store).where("created").select("identity", "vertex_id", F.col("record_id").alias("first_record_id"))
     return (added.join(vertices, "vertex_id").join(receipts, ["identity", "vertex_id"])
             .select("graph_name", "identity", "label", "first_record_id", "batch_id", "vertex_id"))
 
@@ -302,7 +305,7 @@ def distinct_party_estimate(spark: SparkSession, root: str, rsd: float = 0.01) -
     """Per graph and day of sending: an estimate of distinct sender persons (HyperLogLog++,
     relative standard deviation ``rsd``) and the exact record count."""
     p = plan(spark, root)
-    return (p.accepted.select("graph_name", F.to_date("SentAt").alias("day"),
+    return (p.accepted.select("graph_name", F.date_from_unix_date(F.floor(F.unix_micros("SentAt") / 86_400_000_000).cast("int")).alias("day"),
                               F.col("sender_name")[0]["identity"].alias("sender"))
             .groupBy("graph_name", "day")
             .agg(F.approx_count_distinct("sender", rsd).alias("senders"), F.count(F.lit(1)).alias("records")))

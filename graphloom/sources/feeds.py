@@ -32,10 +32,9 @@ def distinct_records(records: DataFrame, key: str = "record_id", order: str = "b
     """One row per record when copies share ``key``: the copy with the smallest ``order``.
 
     One aggregation keyed on the record; it combines copies map-side, so a repeated record
-    costs no more shuffle than a single one."""
-    cols = [c for c in records.columns if c != key]
-    return (records.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_r"))
-            .select(key, "_r.*"))
+    costs no more shuffle than a single one. Each column is aggregated on its own, so columns that the
+    caller does not use are never read. Copies with the same ``order`` must be equal."""
+    return records.groupBy(key).agg(*[F.min_by(c, order).alias(c) for c in records.columns if c != key])
 
 
 def owned_records(records: DataFrame, batches: DataFrame, key: str = "record_id") -> DataFrame:

@@ -25,6 +25,12 @@ from pyspark.sql import functions as F
 VERTEX_COLUMNS = ["vertex_id", "label", "graph_name", "identity", "properties", "batch_id", "created_at"]
 EDGE_COLUMNS = ["edge_id", "src_id", "dst_id", "label", "graph_name", "properties", "batch_id"]
 INDEX_COLUMNS = ["identity", "vertex_id", "graph_name", "batch_id"]
+#: Read with these types, since graph names in partition folders may look like numbers.
+STORED_TYPES = {
+    "vertices": "vertex_id long, identity string, properties map<string,string>, batch_id long, created_at timestamp, epoch long, label string, graph_name string",
+    "edges": "edge_id long, src_id long, dst_id long, label string, properties map<string,string>, batch_id long, epoch long, graph_name string",
+    "identity_index": "identity string, vertex_id long, batch_id long, epoch long, graph_name string",
+}
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
@@ -97,7 +103,8 @@ class GraphStore:
         """A table of the store, or None when it was never written."""
         path = getattr(self, f"{table}_path", None) or f"{self.root}/{table}"
         try:
-            return spark.read.format("json" if table in ("receipts", "dumps") else "parquet").load(path)
+            reader = spark.read.schema(STORED_TYPES[table]) if table in STORED_TYPES else spark.read
+            return reader.format("json" if table in ("receipts", "dumps") else "parquet").load(path)
         except Exception as exc:  # a table that was never written
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None

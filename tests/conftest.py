@@ -1,15 +1,7 @@
-import datetime as dt
-import math
-import os
 import tempfile
 
 import pytest
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-TABLES = ["batches", "transfers", "interactions", "employers", "people", "user_profiles", "identifications",
-          "graph_vertices", "graph_edges", "identity_index"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,59 +17,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
-
-
-def sf_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(DATA_ROOT, scale)
-
-
-def odd_dir() -> str:
-    return os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") if not os.path.isdir(os.path.join(DATA_ROOT, "odd")) else os.path.join(DATA_ROOT, "odd")
-
-
-def duck(root: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
-
-
-def assert_same(df, con, sql, columns=None):
-    columns = columns or df.columns
-    got = rows_of_spark(df, columns)
-    want = rows_of_duck(con, sql, columns)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

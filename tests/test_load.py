@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from helpers import sf_dir
 from graphloom.plans import transfer as T
 from graphloom.sources.feeds import read_table
 from graphloom.sources.sinks import GraphStore
