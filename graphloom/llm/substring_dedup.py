@@ -4,7 +4,8 @@ Only the first 50 bytes of a suffix matter, and suffixes that agree on them are
 first pass sorts every 50-byte window by one digit, its anchor: the 16-byte run in it with the smallest hash.
 Neighbouring windows share their anchor, so a pass costs one row for about 18 windows. Anchors found in one
 document only drop out. The next pass sorts the windows that are left by all their bytes, in the order of
-their documents: whatever is not the first of its group is a repeat.
+their documents: whatever is not the first of its group is a repeat. Before that pass, each task sets aside
+what an earlier document of its own batch holds, so a large group of copies sends few rows to its anchors.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm.tables import per_batch, stored, table
-from graphloom.llm.text import SLICE, slices, span_hashes
+from graphloom.llm.text import SLICE, mixed, slices, span_hashes
 
 LENGTH, DIGIT = 50, 16
 #: Repeated anchors are marked in a bitmap of this many bits, whatever their number. One marked by chance costs time only.
 MARK_BITS = 27
 _PLACE = np.uint64((1 << 20) - 1)
+#: Stands for windows that cross from one row to the next.
+_ACROSS = np.uint64((1 << 64) - 1)
 
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
@@ -37,26 +40,42 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]
                 yield part, np.array([0, len(part)]), row, at
 
 
+def _run_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the 16 bytes from each position on."""
+    halves = np.empty(len(data) - DIGIT // 2 + 1, "<u8")
+    for k in range(min(8, len(halves))):
+        halves[k::8] = np.frombuffer(data[k : k + (len(data) - k) // 8 * 8].tobytes(), "<u8")
+    return mixed(halves[: -DIGIT // 2] * np.uint64(0x9E3779B97F4A7C15) ^ mixed(halves[DIGIT // 2 :]))
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with the same anchor: the anchor's hash, the row, the first window's
     start and the last window's end."""
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.empty(0, np.uint64), *np.empty((3, 0), np.int64)
-    at = np.arange(len(data) - DIGIT + 1)
-    runs = span_hashes(data, at, at + DIGIT, fold=False)
-    least, width, reach = (runs & ~_PLACE) | at.astype(np.uint64), 1, LENGTH - DIGIT + 1
+    runs = _run_hashes(data)
+    least, width, reach = (runs & ~_PLACE) | np.arange(len(runs), dtype=np.uint64), 1, LENGTH - DIGIT + 1
     while width < reach:
         step = min(width, reach - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    rows = np.searchsorted(offsets, np.arange(n), side="right") - 1
-    inside = np.flatnonzero(np.arange(n) + LENGTH <= offsets[rows + 1])
-    place, row = (least[inside] & _PLACE).astype(np.int64), rows[inside]
-    new = np.ones(len(inside) + 1, bool)
-    new[1:-1] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
-    edges = np.flatnonzero(new)
-    return runs[place[edges[:-1]]], row[edges[:-1]], inside[edges[:-1]], inside[edges[1:] - 1] + LENGTH
+    for edge in offsets[1:-1]:
+        least[max(0, edge - LENGTH + 1) : edge] = _ACROSS
+    edges = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1], [True])))
+    inside = least[edges[:-1]] != _ACROSS
+    start, stop = edges[:-1][inside], edges[1:][inside] - 1 + LENGTH
+    return runs[(least[start] & _PLACE).astype(np.int64)], np.searchsorted(offsets, start, side="right") - 1, start, stop
+
+
+def held_earlier(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which entries share their key with an entry of a smaller document."""
+    order = np.lexsort((docs, keys))
+    new = np.ones(len(keys), bool)
+    new[1:] = np.diff(keys[order]) != 0
+    held = np.empty(len(keys), bool)
+    held[order] = docs[order] > docs[order][new][np.cumsum(new) - 1]
+    return held
 
 
 def _marks(docs: DataFrame) -> np.ndarray:
@@ -88,25 +107,43 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, found = batch.column(0).to_numpy(), []
             for data, offsets, first, begin in _blocks(batch.column(1)):
                 h, row, start, stop = anchors(data, offsets)
                 slot = h >> np.uint64(64 - MARK_BITS)
                 marked = (marks[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
                 h, row, start, stop = h[marked], row[marked], start[marked], stop[marked]
-                edges = np.concatenate(([0], np.cumsum(stop - start)))
-                own = data[np.arange(edges[-1]) + np.repeat(start - edges[:-1], stop - start)]
-                pieces = pa.Array.from_buffers(pa.binary(), len(h), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
-                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(ids[row + first]), pa.array(start - offsets[row] + begin), pieces], ["anchor", "doc", "at", "piece"])
+                found.append((data, h, ids[row + first], start, stop, begin - offsets[row], span_hashes(data, start, stop, fold=False)))
+            if not found:
+                continue
+            held = held_earlier(np.concatenate([f[-1] for f in found]), np.concatenate([f[2] for f in found]))
+            for (data, h, doc, start, stop, shift, _), known in zip(found, np.split(held, np.cumsum([len(f[1]) for f in found])[:-1])):
+                yield pieces(data, h[~known], doc[~known], start[~known], stop[~known], shift[~known])
+                if known.any():
+                    doc, start, stop, shift = doc[known], start[known], stop[known], shift[known]
+                    new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (shift[1:] != shift[:-1]) | (start[1:] > stop[:-1]), [True])))
+                    a, b = new[:-1], new[1:] - 1
+                    yield pieces(data[:0], mixed(doc[a].view(np.uint64)), doc[a], start[a], stop[b], shift[a])
+
+    def pieces(data: np.ndarray, h: np.ndarray, doc: np.ndarray, start: np.ndarray, stop: np.ndarray, shift: np.ndarray) -> pa.RecordBatch:
+        """Rows with their bytes, or without any if ``data`` is empty: these are known to be repeats."""
+        size = stop - start if len(data) else np.zeros(len(h), np.int64)
+        edges = np.concatenate(([0], np.cumsum(size)))
+        own = data[np.arange(edges[-1]) + np.repeat(start - edges[:-1], size)]
+        texts = pa.Array.from_buffers(pa.binary(), len(h), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
+        return pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(doc), pa.array(start + shift), pa.array(stop + shift), texts], ["anchor", "doc", "at", "upto", "piece"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen, holder = None, np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
-            anchor, doc, at = (batch.column(k).to_numpy() for k in range(3))
+            anchor, doc, at, upto = (batch.column(k).to_numpy() for k in range(4))
             if not len(anchor):
                 continue
-            edges = np.frombuffer(batch.column(3).buffers()[1], np.int32)[batch.column(3).offset :][: len(anchor) + 1].astype(np.int64)
-            data, count = np.frombuffer(batch.column(3).buffers()[2], np.uint8), np.diff(edges) - LENGTH + 1
+            edges = np.frombuffer(batch.column(4).buffers()[1], np.int32)[batch.column(4).offset :][: len(anchor) + 1].astype(np.int64)
+            data, count = np.frombuffer(batch.column(4).buffers()[2], np.uint8), np.maximum(np.diff(edges) - LENGTH + 1, 0)
+            known = count == 0
+            if known.any():
+                yield pa.RecordBatch.from_arrays([pa.array(doc[known]), pa.array(at[known]), pa.array(upto[known])], ["doc", "start", "stop"])
             row = np.repeat(np.arange(len(anchor)), count)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             start = edges[row] + nth
@@ -126,7 +163,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 a, b = gone[new[:-1]], gone[new[1:] - 1]
                 yield pa.RecordBatch.from_arrays([pa.array(doc[row[a]]), pa.array(at[row[a]] + nth[a]), pa.array(at[row[a]] + nth[b] + LENGTH)], ["doc", "start", "stop"])
 
-    rows = docs.mapInArrow(windows, "anchor long, doc long, at long, piece binary")
+    rows = docs.mapInArrow(windows, "anchor long, doc long, at long, upto long, piece binary")
     return rows.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(repeats, "doc long, start long, stop long")
 
 
