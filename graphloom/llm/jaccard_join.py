@@ -159,7 +159,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = stored(signed.where("n > 0 and doc_id is not null").groupBy("a", "b").agg(F.min("doc_id").alias("rep"), F.first("grp").alias("grp"), F.first("n").alias("n")), "shingle_sets")
     leaders = stored(sets.groupBy("grp").agg(F.min("rep").alias("leader")), "prefix_groups")
 
-    shingles = signed.where("n > 0 and doc_id is not null").select("grp", F.explode("prefix").alias("shingle"))
+    shingles = signed.where("n > 0 and doc_id is not null").select("grp", F.posexplode("prefix").alias("place", "shingle"))
     hubs = shingles.groupBy("shingle").agg(F.min("grp").alias("hub"), F.max("grp").alias("last")).where("hub != last").drop("last")
     met = stored(shingles.join(stored(hubs, "shared_shingles"), "shingle").distinct(), "shingle_meetings")
     between = met.where("grp != hub").select("grp", "hub").distinct()
@@ -170,13 +170,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = sets.select(F.col("rep").alias("vertex_id"))
     parts = stored(connected_components(nodes, links), "hub_components")
 
-    members = stored(met.select("shingle", "grp").join(sets.join(parts, sets["rep"] == parts["vertex_id"]).select("grp", "rep", "n", "component"), "grp").drop("grp"), "shingle_members")
+    members = stored(met.select("shingle", "grp", "place").join(sets.join(parts, sets["rep"] == parts["vertex_id"]).select("grp", "rep", "n", "component"), "grp").drop("grp"), "shingle_members")
     split = members.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main != last").drop("last")
     open_members = stored(members.join(stored(split, "split_shingles"), "shingle"), "open_members")
     one, other = open_members.where("component != main").alias("one"), open_members.alias("other")
     apart = (F.col("one.component") != F.col("other.component")) & ((F.col("other.component") == F.col("other.main")) | (F.col("one.rep") < F.col("other.rep")))
-    sized = 5 * F.least("one.n", "other.n") >= 4 * F.greatest("one.n", "other.n")
-    rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & apart & sized).select(F.least("one.rep", "other.rep").alias("x"), F.greatest("one.rep", "other.rep").alias("hub")).distinct()
+    # Similar sets share at least 4/9 of their summed sizes, so in both this many must be left from their first shared shingle on.
+    early = 9 * F.least(F.col("one.n") - F.col("one.place"), F.col("other.n") - F.col("other.place")) >= 4 * (F.col("one.n") + F.col("other.n"))
+    rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & apart & early).select(F.least("one.rep", "other.rep").alias("x"), F.greatest("one.rep", "other.rep").alias("hub")).distinct()
     rest = stored(rest.join(tried.select(F.least("x", "hub").alias("x"), F.greatest("x", "hub").alias("hub")), ["x", "hub"], "left_anti"), "pairs_left")
     if not rest.isEmpty():
         joins = _alike(rest, signed, docs)
