@@ -18,9 +18,9 @@ RESPONSE_SCHEMA = "record_id long, graph_name string, batch_id long, ok boolean,
 
 
 def acknowledge_writer(doc: dict) -> dict:
-    """A writer that accepts every subgraph and answers with the identities it received."""
-    identities = [v["identity"] for v in doc.get("newVertices", []) if v.get("identity")]
-    return {"status": "stored", "result": json.dumps(sorted(set(identities)))}
+    """A writer that accepts every subgraph and answers with a vertex id for each identity it received."""
+    identities = {v["identity"] for v in doc.get("newVertices", []) if v.get("identity")}
+    return {"status": "stored", "result": json.dumps({i: int(i[:15], 16) for i in sorted(identities)})}
 
 
 def write_with(documents: DataFrame, writer: Callable[[dict], dict], setup: Callable[[], None] | None = None) -> DataFrame:
@@ -50,7 +50,9 @@ def write_with(documents: DataFrame, writer: Callable[[dict], dict], setup: Call
 
 
 def index_feed(responses: DataFrame) -> DataFrame:
-    """Identity index entries from the responses with a result: (graph_name, identity, record_id)."""
-    return (responses.where("ok")
-            .select("graph_name", "record_id", "batch_id",
-                    F.explode(F.from_json("result", "array<string>")).alias("identity")))
+    """Identity index entries from the responses with a result, a JSON object of vertex ids by identity.
+    Where writers gave an identity several ids, the smallest is kept."""
+    named = responses.where("ok").select(
+        "graph_name", "batch_id", F.explode(F.from_json("result", "map<string,long>")).alias("identity", "vertex_id"))
+    return (named.groupBy("graph_name", "identity")
+            .agg(F.min(F.struct("vertex_id", "batch_id")).alias("first")).select("graph_name", "identity", "first.*"))

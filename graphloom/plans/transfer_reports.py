@@ -14,10 +14,12 @@ from graphloom.functions.ids import element_id
 from graphloom.functions.properties import default_from_attributes, dropped_micros, normalize_timestamp
 from graphloom.operators.identity import index_by_key
 from graphloom.operators.subgraph import count_edges, count_vertices, props_as_map, slot_fields, typed_vertices
-from graphloom.operators.validate import gate_batches
+from graphloom.operators.validate import gate_batches, route_gated
 from graphloom.plans import transfer as T
 from graphloom.sources.feeds import blank, owned_records, read_table, with_batch_context
+from graphloom.session import job_dir
 from graphloom.sources.sinks import GraphStore, dump_subgraphs
+from graphloom.sources.sinks import route_by_graph as write_by_graph
 
 PARTY_FIELDS = ["FirstName", "LastName", "StreetAddress", "City", "State", "Country", "PhoneNumber", "Email"]
 
@@ -185,11 +187,16 @@ FROM slots s LEFT JOIN idx USING (graph_name, identity) WHERE s.label = 'person'
 
 
 def route_by_graph(spark: SparkSession, root: str) -> DataFrame:
-    """Per graph and shared label: accepted records in that graph and distinct identities."""
-    p = plan(spark, root)
-    uses = T.shared_uses(p.accepted, ["record_id", "graph_name"])
-    return uses.groupBy("graph_name", "label").agg(
-        F.count_distinct("record_id").alias("records"), F.count_distinct("identity").alias("vertices"))
+    """Write the shared vertices of every accepted record into its graph's own partition. Per graph and
+    label: records in that graph and distinct identities."""
+    folder = f"{job_dir(spark, 'route_by_graph')}/vertex_uses"
+    uses = T.shared_uses(T.transfer_subgraphs(T.transfer_records(spark, root)).where("_accepted"), ["record_id", "graph_name"])
+    write_by_graph(uses, folder)
+    routed = spark.read.schema(uses.schema).parquet(folder)
+    records, vertices = (
+        routed.select("graph_name", "label", column).distinct().groupBy("graph_name", "label").agg(F.count(F.lit(1)).alias(name))
+        for column, name in (("record_id", "records"), ("identity", "vertices")))
+    return records.join(vertices, ["graph_name", "label"])
 
 
 ROUTE_BY_GRAPH_SQL = TRANSFER_SQL_PRELUDE + """
@@ -199,11 +206,13 @@ FROM uses GROUP BY graph_name, label
 
 
 def transfer_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Per shared vertex of the accepted records: whether it was stored, how many records use it,
-    and which record first does. Inserting only the unstored ones and appending all edges is
-    :func:`graphloom.operators.merge.merge_increment`."""
-    p = plan(spark, root)
-    return p.identities.select("graph_name", "label", "identity", F.col("stored_id").isNotNull().alias("stored"),
+    """Load the records as an increment to the stored graph: only vertices that are not stored are inserted,
+    all edges are appended, new identities join the index and rejects are kept. Per shared vertex of the
+    accepted records: whether it was stored, how many records use it, and which record first does."""
+    store = GraphStore(job_dir(spark, "transfer_merge"))
+    merged = T.load_transfers(spark, T.transfer_records(spark, root), read_table(spark, root, "identity_index"), store,
+                              stored_vertices=read_table(spark, root, "graph_vertices"))
+    return merged.identities.select("graph_name", "label", "identity", F.col("stored_id").isNotNull().alias("stored"),
                                "records", "first_record_id")
 
 
@@ -239,11 +248,11 @@ FROM judged WHERE NOT ok
 # Dry runs and gates
 
 
-def subgraph_documents(sub: DataFrame) -> DataFrame:
+def subgraph_documents(sub: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """One JSON-ready subgraph document per accepted record: new vertices and edges."""
     vertex_parts = [_doc_vertex(s.slot, s.label, slot_fields(sub, s.slot)) for s in T.TRANSFER.vertices]
     return sub.where("_accepted").select(
-        "record_id", F.concat(*vertex_parts).alias("newVertices"),
+        *keep, F.concat(*vertex_parts).alias("newVertices"),
         F.transform(F.filter("_edges", lambda e: e["ok"]),
                     lambda e: F.struct(e["label"].alias("label"), e["src_slot"].alias("from"), e["dst_slot"].alias("to"))).alias("edges"))
 
@@ -258,8 +267,6 @@ def _doc_vertex(slot: str, label: str, fields: list[str]) -> Column:
 def transfer_subgraph_dump(spark: SparkSession, root: str) -> DataFrame:
     """Dry run: every good record's subgraph as one JSON document; no identity lookup, no writes
     to a graph. Returns one summary row per document."""
-    from graphloom.session import job_dir
-
     sub = T.transfer_subgraphs(T.any_copy_transfers(spark, root), with_batches=False)
     sub = sub.checkpoint(eager=True)
     dump_subgraphs(subgraph_documents(sub), f"{job_dir(spark, 'transfer_subgraph_dump')}/documents")
@@ -284,11 +291,17 @@ FROM one WHERE {_text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL
 
 def batch_gate(spark: SparkSession, root: str) -> DataFrame:
     """Fail-batch mode: a batch passes only if none of its rows has a fatal mapping error and it
-    names a graph. The verdict is reached before anything is written."""
+    names a graph. The verdict is reached before anything is written; then the rows of passing batches go
+    to the job folder's ``passed`` table and failed batches go whole to ``failed``."""
     rows = read_table(spark, root, "transfers")
     sub = T.transfer_subgraphs(rows, with_batches=False)
     fatal = sub.select("batch_id", (~F.col("_accepted")).alias("fatal"))
-    return gate_batches(fatal, read_table(spark, root, "batches"))
+    folder = job_dir(spark, "batch_gate")
+    gate_batches(fatal, read_table(spark, root, "batches")).write.parquet(f"{folder}/gate")
+    gate = spark.read.parquet(f"{folder}/gate")
+    for name, part in zip(("passed", "failed"), route_gated(rows, gate)):
+        part.write.parquet(f"{folder}/{name}/transfers.parquet")
+    return gate
 
 
 BATCH_GATE_SQL = f"""
@@ -519,12 +532,17 @@ def computed_property(spark: SparkSession, root: str, expressions: dict[str, str
 
 
 def custom_writer_hook(spark: SparkSession, root: str, writer=None) -> DataFrame:
-    """Hand each accepted record's subgraph to writer code and keep every response."""
-    from graphloom.operators.writer_hook import acknowledge_writer, write_with
+    """Hand each accepted record's subgraph to writer code, keep every response, and add the vertices of
+    those with a result to the identity index."""
+    from graphloom.operators.writer_hook import acknowledge_writer, index_feed, write_with
 
+    store = GraphStore(job_dir(spark, "custom_writer"))
     sub = T.transfer_subgraphs(T.transfer_records(spark, root))
-    docs = subgraph_documents(sub).join(sub.select("record_id", "graph_name", "batch_id"), "record_id")
-    return write_with(docs, writer or acknowledge_writer)
+    docs = subgraph_documents(sub, ("record_id", "graph_name", "batch_id"))
+    write_with(docs, writer or acknowledge_writer).write.parquet(f"{store.root}/responses")
+    responses = spark.read.parquet(f"{store.root}/responses")
+    store.update_identity_index(index_feed(responses))
+    return responses
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

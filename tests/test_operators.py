@@ -93,12 +93,12 @@ def test_writer_hook_keeps_every_response(spark):
     def writer(doc):
         if doc["who"] == "b":
             raise RuntimeError("refused")  # a writer failure, made up for the test
-        return {"result": '["id-a"]'}
+        return {"result": '{"id-a": 7}'}
 
     responses = write_with(docs, writer)
     got = {r.record_id: (r.ok, r.result) for r in responses.collect()}
-    assert got == {1: (True, '["id-a"]'), 2: (False, None)}
-    assert [r.identity for r in index_feed(responses).collect()] == ["id-a"]
+    assert got == {1: (True, '{"id-a": 7}'), 2: (False, None)}
+    assert [tuple(r) for r in index_feed(responses).select("graph_name", "identity", "vertex_id", "batch_id").collect()] == [("g", "id-a", 7, 10)]
 
 
 def test_unseen_equals_anti_join(spark):
