@@ -52,9 +52,12 @@ def neighbors(vertices: DataFrame, edges: DataFrame, edge_label: str, direction:
 
 
 def present_ends(edges: DataFrame, vertices: DataFrame, same_graph: bool = True) -> DataFrame:
-    """Edges with flags telling whether each end exists (in the same graph, by default)."""
+    """Edges with flags telling whether each end exists (in the same graph, by default).
+
+    The vertices are written out before the joins: adaptive execution splits the edges of a hot vertex
+    beside a plain table, but not beside an aggregation on the same key."""
     keys = ["graph_name"] if same_graph else []
-    v = vertices.select("vertex_id", *keys).distinct()
+    v = vertices.select("vertex_id", *keys).distinct().checkpoint()
     src = v.select(F.col("vertex_id").alias("src_id"), *keys, F.lit(True).alias("src_present"))
     dst = v.select(F.col("vertex_id").alias("dst_id"), *keys, F.lit(True).alias("dst_present"))
     return (edges.join(src, ["src_id", *keys], "left").join(dst, ["dst_id", *keys], "left")

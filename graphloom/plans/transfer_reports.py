@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.identity import plain_identity
 from graphloom.functions.ids import element_id
 from graphloom.functions.properties import default_from_attributes, dropped_micros, normalize_timestamp
-from graphloom.operators.identity import index_by_key
+from graphloom.operators.identity import lookup_split_hot, resolve_existing
 from graphloom.operators.subgraph import count_edges, count_vertices, props_as_map, slot_fields, typed_vertices
 from graphloom.operators.validate import gate_batches, route_gated
 from graphloom.plans import transfer as T
@@ -152,12 +152,20 @@ FROM judged GROUP BY graph_name
 """
 
 
+def _slots_with_stored_ids(spark: SparkSession, root: str, slots: list[str]) -> DataFrame:
+    """The accepted records' vertices in ``slots`` with ``stored_id``, null for those not stored. Ids are looked
+    up once per identity; identities that many records use are then split off."""
+    keys = ["graph_name", "identity"]
+    accepted = T.transfer_subgraphs(T.transfer_records(spark, root)).where("_accepted")
+    rows = (T.shared_slot_rows(accepted, ["record_id", "graph_name"]).where(F.col("slot").isin(*slots))
+            .select("record_id", "slot", "label", *keys).checkpoint())
+    stored = resolve_existing(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("uses")), read_table(spark, root, "identity_index"))
+    return lookup_split_hot(rows, stored.checkpoint(), keys, "uses")
+
+
 def resolve_existing_vertices(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted record and shared slot: its identity and the stored id, if any."""
-    p = plan(spark, root)
-    index = index_by_key(read_table(spark, root, "identity_index"), ["graph_name", "identity"])
-    rows = T.shared_slot_rows(p.accepted, ["record_id", "graph_name"])
-    return (rows.join(index, ["graph_name", "identity"], "left")
+    return (_slots_with_stored_ids(spark, root, list(T.SHARED_SLOTS))
             .select("record_id", "slot", "label", "identity", F.col("stored_id").alias("existing_vertex_id")))
 
 
@@ -169,11 +177,7 @@ FROM slots s LEFT JOIN idx USING (graph_name, identity)
 
 def endpoint_resolution(spark: SparkSession, root: str) -> DataFrame:
     """The person end of each ``names`` edge, resolved to its stored vertex when it exists."""
-    p = plan(spark, root)
-    index = index_by_key(read_table(spark, root, "identity_index"), ["graph_name", "identity"])
-    rows = (T.shared_slot_rows(p.accepted, ["record_id", "graph_name"])
-            .where(F.col("slot").isin("sender_name", "receiver_name")))
-    return (rows.join(index, ["graph_name", "identity"], "left")
+    return (_slots_with_stored_ids(spark, root, ["sender_name", "receiver_name"])
             .select("record_id", F.regexp_replace("slot", "_name$", "").alias("side"),
                     F.col("identity").alias("person_identity"), "stored_id",
                     F.col("stored_id").isNotNull().alias("resolved")))
