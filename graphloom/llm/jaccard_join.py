@@ -26,6 +26,8 @@ from graphloom.operators.graph import connected_components
 SHINGLE = 5
 #: Shingles are counted in this many slots. The counts only order them, from rare to common.
 SLOT_BITS = 17
+#: Bitmaps of sets have two to this power bits at most. Longer texts are told apart less often before they are compared.
+BITMAP_BITS = 11
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -64,22 +66,22 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def parity_bits(hashes: np.ndarray) -> bytes:
-    """For a set of hashes, a bitmap of two to four bits each: whether an odd number of them falls in a slot.
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """For a set of hashes, a bitmap of one to two bits each, in 64-bit words: whether an odd number of them
+    falls in a slot. Two bitmaps differ in no more places than the sets do, which rules out most pairs."""
+    width = 1 << min(max(6, len(hashes).bit_length()), BITMAP_BITS)
+    return np.packbits(np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).view(np.uint64)
 
-    Two bitmaps differ in no more places than the sets do, which rules out most pairs at a fiftieth of the
-    size of the sets.
-    """
-    width = max(3, int(len(hashes)).bit_length() + 1)
-    return np.packbits(np.bincount((hashes >> np.uint64(64 - width)).astype(np.int64), minlength=1 << width) & 1).tobytes()
 
+def may_be_alike(one: str, other: str) -> str:
+    """SQL that is false if the sets of two rows, by their columns ``n`` and ``bits``, can't have a similarity of 0.8."""
+    sizes = f"least({one}.n, {other}.n)", f"greatest({one}.n, {other}.n)", f"{one}.n + {other}.n"
+
+    def folded(a: str, b: str) -> str:
+        return f"if(size({a}) > size({b}), zip_with(slice({a}, 1, size({b})), slice({a}, size({b}) + 1, size({b})), (x, y) -> x ^ y), {a})"
 
-def may_be_alike(one: bytes, n_one: int, other: bytes, n_other: int) -> bool:
-    """False if sets of these sizes and bitmaps can't have a similarity of 0.8."""
-    a, b = (np.unpackbits(np.frombuffer(x, np.uint8)) for x in sorted((one, other), key=len))
-    while len(b) > len(a):
-        b = b[::2] ^ b[1::2]
-    return 5 * min(n_one, n_other) >= 4 * max(n_one, n_other) and 9 * int((a != b).sum()) <= n_one + n_other
+    a, b = folded(f"{one}.bits", f"{other}.bits"), folded(f"{other}.bits", f"{one}.bits")
+    return f"5 * {sizes[0]} >= 4 * {sizes[1]} and 9 * aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (sum, k) -> sum + k) <= {sizes[2]}"
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -105,21 +107,18 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             parts.append((sizes, a, b, mixed(group + sizes.astype(np.uint64)), length, prefix))
         sizes, a, b, group, length, prefix = map(np.concatenate, zip(*parts))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), _signed(prefix))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), _signed(a), _signed(b), _signed(group), lists, pa.array(bits, pa.binary())], ["doc_id", "n", "a", "b", "grp", "prefix", "bits"])
+        bitmaps = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, bits)]), pa.int32()), _signed(np.concatenate(bits)))
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), _signed(a), _signed(b), _signed(group), lists, bitmaps], ["doc_id", "n", "a", "b", "grp", "prefix", "bits"])
 
-    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, n long, a long, b long, grp long, prefix array<long>, bits binary")
+    return per_batch(docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, n long, a long, b long, grp long, prefix array<long>, bits array<long>")
 
 
 def _alike(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` (``x``, ``hub``) whose shingle sets have a similarity of 0.8 or more."""
 
-    def possible(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = zip(*(c.to_pylist() for c in batch.columns[2:]))
-        return pa.RecordBatch.from_arrays(batch.columns[:2], ["x", "hub"]).filter(pa.array([may_be_alike(*row) for row in rows], pa.bool_()))
-
-    bitmaps = signed.select("doc_id", "n", "bits")
-    sized = pairs.join(bitmaps.toDF("x", "n_x", "bits_x"), "x").join(bitmaps.toDF("hub", "n_hub", "bits_hub"), "hub").where("5 * least(n_x, n_hub) >= 4 * greatest(n_x, n_hub)")
-    pairs = stored(per_batch(sized.select("x", "hub", "bits_x", "n_x", "bits_hub", "n_hub"), possible, "x long, hub long").distinct(), "possible_pairs")
+    sized = signed.select("doc_id", "n", "bits")
+    met = pairs.join(sized.alias("one"), F.col("x") == F.col("one.doc_id")).join(sized.alias("other"), F.col("hub") == F.col("other.doc_id"))
+    pairs = stored(met.where(may_be_alike("one", "other")).select("x", "hub").distinct(), "possible_pairs")
     wanted = pairs.union(pairs.select("hub", "hub").distinct()).groupBy("x").agg(F.collect_set("hub").alias("hubs"))
     texts = docs.select(F.col("doc_id").cast("long").alias("x"), "text").join(stored(wanted, "texts_to_compare"), "x")
 
@@ -160,7 +159,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     leaders = stored(sets.groupBy("grp").agg(F.min("rep").alias("leader")), "prefix_groups")
 
     shingles = signed.where("n > 0 and doc_id is not null").select("grp", F.posexplode("prefix").alias("place", "shingle"))
-    hubs = shingles.groupBy("shingle").agg(F.min("grp").alias("hub"), F.max("grp").alias("last")).where("hub != last").drop("last")
+    # The hub is the group with the fewest rarer shingles before this one: edits add rare shingles, so it is closest to what was copied.
+    hubs = shingles.groupBy("shingle").agg(F.min(F.struct("place", "grp"))["grp"].alias("hub"), F.min("grp").alias("one"), F.max("grp").alias("last")).where("one != last").drop("one", "last")
     met = stored(shingles.join(stored(hubs, "shared_shingles"), "shingle").distinct(), "shingle_meetings")
     between = met.where("grp != hub").select("grp", "hub").distinct()
     between = between.join(leaders.withColumnRenamed("leader", "x"), "grp").join(leaders.select(F.col("grp").alias("hub"), F.col("leader").alias("other")), "hub")
@@ -172,12 +172,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     members = stored(met.select("shingle", "grp", "place").join(sets.join(parts, sets["rep"] == parts["vertex_id"]).select("grp", "rep", "n", "component"), "grp").drop("grp"), "shingle_members")
     split = members.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main != last").drop("last")
-    open_members = stored(members.join(stored(split, "split_shingles"), "shingle"), "open_members")
+    open_members = members.join(stored(split, "split_shingles"), "shingle").join(signed.select(F.col("doc_id").alias("rep"), "bits"), "rep")
+    open_members = stored(open_members, "open_members")
     one, other = open_members.where("component != main").alias("one"), open_members.alias("other")
     apart = (F.col("one.component") != F.col("other.component")) & ((F.col("other.component") == F.col("other.main")) | (F.col("one.rep") < F.col("other.rep")))
     # Similar sets share at least 4/9 of their summed sizes, so in both this many must be left from their first shared shingle on.
     early = 9 * F.least(F.col("one.n") - F.col("one.place"), F.col("other.n") - F.col("other.place")) >= 4 * (F.col("one.n") + F.col("other.n"))
-    rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & apart & early).select(F.least("one.rep", "other.rep").alias("x"), F.greatest("one.rep", "other.rep").alias("hub")).distinct()
+    rest = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & apart & early & F.expr(may_be_alike("one", "other"))).select(F.least("one.rep", "other.rep").alias("x"), F.greatest("one.rep", "other.rep").alias("hub")).distinct()
     rest = stored(rest.join(tried.select(F.least("x", "hub").alias("x"), F.greatest("x", "hub").alias("hub")), ["x", "hub"], "left_anti"), "pairs_left")
     if not rest.isEmpty():
         joins = _alike(rest, signed, docs)
