@@ -7,7 +7,9 @@ and size are one group, and only groups are met on prefix shingles.
 Only connected components are wanted, so not every pair of a large group of near copies is compared.
 First each group is compared with one hub per shingle, and each member with its group's leader. What these
 links join needs no further comparison. Then every pair that meets in a prefix and still lies in two
-components is compared, which leaves no link between different components unseen.
+components is compared, which leaves no link between different components unseen. Texts that share much but
+less than the threshold stay apart, so this last step still grows with the square of such a group; it compares
+small bitmaps first, and whole sets only where these allow a link.
 """
 
 from __future__ import annotations
