@@ -172,7 +172,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = sets.select(F.col("rep").alias("vertex_id"))
     parts = stored(connected_components(nodes, links), "hub_components")
 
-    members = stored(met.select("shingle", "grp", "place").join(sets.join(parts, sets["rep"] == parts["vertex_id"]).select("grp", "rep", "n", "component"), "grp").drop("grp"), "shingle_members")
+    placed = sets.join(parts, sets["rep"] == parts["vertex_id"]).select("grp", "rep", "n", "component")
+    # Members of one group meet on its name, as their prefix may hold no shingle that another group has.
+    alone = placed.select(F.col("grp").alias("shingle"), F.lit(0).alias("place"), "rep", "n", "component")
+    members = stored(met.select("shingle", "grp", "place").join(placed, "grp").drop("grp").union(alone), "shingle_members")
     split = members.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main != last").drop("last")
     open_members = members.join(stored(split, "split_shingles"), "shingle").join(signed.select(F.col("doc_id").alias("rep"), "bits"), "rep")
     open_members = stored(open_members, "open_members")

@@ -101,6 +101,17 @@ def test_near_copies_equal_all_pairs(docs, no_docs):
     assert jaccard_join.similar_documents(no_docs).count() == 0
 
 
+def test_near_copies_of_one_prefix_are_linked_through_each_other(spark, monkeypatch):
+    # Equal counts leave the order of shingles to their hashes, so changed ones are often outside the prefix.
+    monkeypatch.setattr(jaccard_join, "shingle_counts", lambda docs: np.zeros(1 << jaccard_join.SLOT_BITS, np.int64))
+    rows = []
+    for k in range(0, 180, 3):
+        words = [f"w{k}n{n}" for n in range(13)]
+        rows += [(k, " ".join(words)), (k + 1, " ".join([*words[:-1], "last"])), (k + 2, " ".join(["first", *words[1:-1], "last"]))]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 3 for k in range(180)}
+
+
 def test_repeated_strings_equal_all_windows(docs, no_docs):
     rows, seen = {r.doc_id: r for r in substring_dedup.drop_repeated_strings(docs).collect()}, set()
     for i, t in TEXTS.items():
