@@ -18,14 +18,26 @@ from graphloom.llm.packing import pack_documents
 from graphloom.llm.tables import stored, table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is among the ``kept`` ones."""
-    return docs.join(stored(kept.select("doc_id"), "kept_documents"), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own per row, as ids can be missing or repeated. It is written
+    out, so that every later read sees the same numbers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The numbered rows with their number as id."""
+    return rows.withColumn("doc_id", F.col("_row"))
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is among the ``kept`` ids."""
+    return rows.join(stored(kept.select(F.col("doc_id").alias("_row")), "kept_documents"), "_row", "left_semi").select([c for c in rows.columns if c != "_row"])
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: those that are empty or have no letter."""
-    return _only(docs, identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED))
+    rows = _numbered(docs)
+    return _only(rows, identify_languages(_by_row(rows), fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,13 +47,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _only(docs, similar_documents(docs).where(F.col("component_id") == F.col("doc_id")))
+    """Keep one row of each group of near copies, that with the smallest id. Rows without an id come last."""
+    rows = _numbered(docs)
+    found = similar_documents(_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("doc_id"))
+    return _only(rows, first)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
-    return _only(docs, find_contamination(docs, table(spark, folder, "benchmark")).where(F.size("spans") == 0))
+    rows = _numbered(docs)
+    return _only(rows, find_contamination(_by_row(rows), table(spark, folder, "benchmark")).where(F.size("spans") == 0))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -234,3 +234,15 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert {0, 1, 2} <= ids and not ids & {3, 12, 15, 30, 31, 32}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == ids
+
+
+def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(None, TEXTS[0], "any"), (None, TEXTS[2], "any"), (7, TEXTS[4], "any"), (7, TEXTS[4], "any"), (8, None, "any")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.in_a_known_language(spark, docs, str(tmp_path))
+    assert kept.count() == 4
+    kept = corpus_pipeline.without_benchmark_text(spark, corpus_pipeline.without_near_copies(spark, kept, str(tmp_path)), str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, TEXTS[0]), (0, TEXTS[2]), (7, TEXTS[4])])
