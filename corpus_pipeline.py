@@ -36,8 +36,11 @@ def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: those that are empty or have no letter."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _numbered(docs)
-    return _only(rows, identify_languages(_by_row(rows), fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED))
+    return _only(rows, identify_languages(_by_row(rows), model).where(F.col("lang_pred") != UNDETERMINED))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

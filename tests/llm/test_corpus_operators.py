@@ -246,3 +246,10 @@ def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark, tmp_p
     assert kept.count() == 4
     kept = corpus_pipeline.without_benchmark_text(spark, corpus_pipeline.without_near_copies(spark, kept, str(tmp_path)), str(tmp_path))
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, TEXTS[0]), (0, TEXTS[2]), (7, TEXTS[4])])
+
+
+def test_pipeline_keeps_texts_when_no_language_is_given(docs, spark, tmp_path):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.in_a_known_language(spark, docs.selectExpr("doc_id", "text", "cast(null as string) lang"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in TEXTS.items() if any(map(str.isalpha, t or ""))}
