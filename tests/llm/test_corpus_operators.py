@@ -134,6 +134,20 @@ def test_passages_of_fifty_words_are_found(docs, no_docs):
     assert passages.near_duplicate_passages(no_docs).count() == 0
 
 
+def test_passages_are_found_behind_an_earlier_version(spark):
+    # Words made up for the test. In each family the first document holds a version too different to count.
+    draw, rows, want = random.Random(8), [], set()
+    for family in range(150):
+        words = [f"w{draw.randrange(10**9)}" for _ in range(52)]
+        early, around = list(words), lambda: [f"x{draw.randrange(10**9)}" for _ in range(30)]
+        early[17] = early[35] = "changed"
+        for k, own in enumerate((early, words, words)):
+            rows.append((3 * family + k, " ".join([*around(), *own, *around()])))
+        want.add((3 * family + 2, 3 * family + 1, 30, 52))
+    found = {tuple(r) for r in passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert want <= found
+
+
 def test_compact_windows_equal_a_walk_from_every_position():
     draw = np.random.default_rng(0)
     for _ in range(100):
