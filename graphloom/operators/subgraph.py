@@ -370,27 +370,42 @@ def _slot_fields(df: DataFrame, slot: str) -> list[str]:
     return df.schema[slot].dataType.elementType["props"].dataType.fieldNames()
 
 
-def _vertex_struct(s: VertexSlot, fields: list[str]):
+def label_types(sub: DataFrame, mapping: Mapping) -> dict[str, DataType]:
+    """Per vertex label with properties, the type of its properties as one struct."""
+    types: dict[str, DataType] = {}
+    for s in mapping.vertices:
+        props = sub.schema[s.slot].dataType.elementType["props"].dataType
+        if props.fields and types.setdefault(s.label, props).simpleString() != props.simpleString():
+            raise ValueError(f"mapping {mapping.name}: slots of label {s.label!r} have different properties")
+    return types
+
+
+def _vertex_struct(s: VertexSlot, fields: list[str], types: dict[str, DataType] | None = None):
     def make(e: Column) -> Column:
+        if types is None:
+            props = [_props_map(e["props"], fields).alias("properties")]
+        else:
+            props = [(e["props"] if label == s.label else F.lit(None)).cast(t).alias(label) for label, t in types.items()]
         return F.struct(
             F.lit(s.slot).alias("slot"), F.lit(s.label).alias("label"), e["pos"].alias("pos"),
             e["identity"].alias("identity"), F.lit(s.always_create).alias("always_create"),
-            e["valid"].alias("valid"), _props_map(e["props"], fields).alias("properties"))
+            e["valid"].alias("valid"), *props)
     return make
 
 
-def vertices_of(sub: DataFrame, mapping: Mapping, keep: list[str], only_valid: bool = True) -> DataFrame:
-    """One row per surviving vertex: ``keep`` columns, slot, label, pos, identity, always_create,
-    props as ``map<string,string>``. One explode over all slots, so the source is read once."""
-    parts = []
+def vertices_of(sub: DataFrame, mapping: Mapping, keep: list[str], only_valid: bool = True, typed: bool = False) -> DataFrame:
+    """One row per surviving vertex: ``keep`` columns, slot, label, pos, identity, always_create and its
+    properties as ``map<string,string>``, or when ``typed`` as one struct column per label, null but for its
+    own. One explode over all slots, so the source is read once."""
+    parts, types = [], label_types(sub, mapping) if typed else None
     for s in mapping.vertices:
         fields = _slot_fields(sub, s.slot)
         if s.is_array:
             arr = F.filter(F.col(s.slot), _ok) if only_valid else F.col(s.slot)
-            parts.append(F.transform(arr, _vertex_struct(s, fields)))
+            parts.append(F.transform(arr, _vertex_struct(s, fields, types)))
         else:
             e = _single(s.slot)
-            one = F.array(_vertex_struct(s, fields)(e))
+            one = F.array(_vertex_struct(s, fields, types)(e))
             parts.append(_keep_if(_ok(e), one) if only_valid else one)
     return sub.select(*[F.col(f"`{k}`") for k in keep], F.inline(F.concat(*parts)))
 

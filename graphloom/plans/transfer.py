@@ -18,19 +18,20 @@ same key after being reduced to one row per key.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from graphloom.functions.ids import run_instant
 from graphloom.mapping import EdgeRule, Mapping, Prop, VertexSlot, target_field, target_schema
 from graphloom.operators.identity import assign_dense_ids, first_occurrences, lookup_split_hot, resolve_existing
-from graphloom.operators.subgraph import build_subgraphs, count_edges, edges_of, reasons_of, vertices_of
+from graphloom.operators.subgraph import build_subgraphs, reasons_of, vertices_of
 from graphloom.session import job_dir
 from graphloom.sources.feeds import BATCH_COLUMNS, batch_reasons, distinct_records, owned_records, read_table
-from graphloom.sources.sinks import GraphStore
+from graphloom.sources.sinks import GraphStore, counts_of, with_counts
 
 PERSON = target_schema(target_field("FirstName"), target_field("LastName"))
 IDENTIFIER = target_schema(target_field("PhoneNumber"), target_field("Email"))
@@ -46,6 +47,7 @@ SHARED_SLOTS = {  # slot -> label, in slot order
     "sender_name": "person", "sender_id": "identifier", "sender_location": "location",
     "receiver_name": "person", "receiver_id": "identifier", "receiver_location": "location",
 }
+SHARED_SCHEMAS = {"person": PERSON, "identifier": IDENTIFIER, "location": LOCATION}
 PER_RECORD_SLOTS = ["sys_entity_sender", "sys_entity_receiver", "transaction", "ingest_entity"]
 # Source fields whose absence rejects a record, in source-column order.
 MAPPED_TEXT = [f"{p}{f}" for p in ("Sender", "Receiver")
@@ -126,25 +128,21 @@ def shared_slot_rows(sub: DataFrame, keep: list[str]) -> DataFrame:
     return vs.where(F.col("slot").isin(*SHARED_SLOTS))
 
 
-def _shared_struct(label: str, fields: list[str]):
-    def make(e: Column) -> Column:
-        return F.struct(
-            e["identity"].alias("identity"), F.lit(label).alias("label"),
-            F.map_from_arrays(F.array(*[F.lit(n) for n in fields]),
-                              F.array(*[e["props"][n].cast("string") for n in fields])).alias("properties"))
-    return make
-
-
 def _shared_structs() -> list[tuple[Column, Column]]:
-    """(valid, vertex struct) of each shared slot, in slot order, by plain column access."""
+    """(valid, vertex struct) of each shared slot, in slot order, by plain column access. Properties stay typed, in
+    one struct per label."""
     parts = []
     for slot, label in SHARED_SLOTS.items():
-        fields = TRANSFER.slot(slot).schema.fieldNames()
         e = F.col(slot)[0]
-        parts.append((e["present"] & e["valid"], _shared_struct(label, fields)(e)))
+        typed = [(e["props"] if other == label else F.lit(None)).cast(nullable(schema)).alias(other) for other, schema in SHARED_SCHEMAS.items()]
+        parts.append((e["present"] & e["valid"], F.struct(e["identity"].alias("identity"), F.lit(label).alias("label"), *typed)))
     return parts
 
 
+def nullable(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, f.dataType) for f in schema.fields])
+
+
 def shared_uses(sub: DataFrame, keep: list[str]) -> DataFrame:
     """One row per record and distinct shared vertex: equal vertices of one record merge. The
     merge happens inside the row, so it costs no shuffle."""
@@ -171,168 +169,153 @@ def _distinct_shared_in_record() -> Column:
 
 @dataclass
 class TransferPlan:
-    """The lazily evaluated frames of one transfer load."""
+    """What one transfer load found out and wrote."""
 
-    sub: DataFrame          # one row per record, with its subgraph and verdict
-    accepted: DataFrame     # accepted records only
-    identities: DataFrame   # per (graph_name, identity): label, first record, uses, stored_id
+    identities: DataFrame   # per (graph_name, identity): label, first record and its order, uses, stored_id
     summary: DataFrame      # per record: status, new_vertices, reused_vertices, edges
-    next_ids: tuple[int, int] | None = None  # first free vertex and edge id after a load
+    next_id: int            # first free vertex id after the load
 
 
-def plan_transfer_load(records: DataFrame, index: DataFrame | None) -> TransferPlan:
-    """The frames of a transfer load, without writing anything."""
-    return plan_transfer_load_from(transfer_subgraphs(records), index)
+def reject_reasons() -> Column:
+    """Batch reasons first, then each missing mapped field once, in source-column order."""
+    batch = F.filter(F.col("_failures"), lambda r: r.isin("no_mapping", "no_graph"))
+    return F.concat(batch, F.array_distinct(reasons_of()))
 
 
 def rejects_of(sub: DataFrame, source_columns: list[str]) -> DataFrame:
-    """Rejected records in their source schema plus reasons: batch reasons first, then each
-    missing mapped field once, in source-column order."""
-    batch = F.filter(F.col("_failures"), lambda r: r.isin("no_mapping", "no_graph"))
-    fields = F.array_distinct(reasons_of())
-    return (sub.where(~F.col("_accepted"))
-            .select(*source_columns, F.concat(batch, fields).alias("reasons")))
+    """Rejected records in their source schema plus reasons."""
+    return sub.where(~F.col("_accepted")).select(*source_columns, reject_reasons().alias("reasons"))
 
 
 # --------------------------------------------------------------------------------------------
 # The load job
 
+SUMMARY = ["record_id", "batch_id", "graph_name", "status", "new_vertices", "reused_vertices", "edges"]
+#: An edge's id is that of its record's IngestEntity, which no other record has, times this, plus its rule.
+EDGES_PER_RECORD = 32
+
 
 def load_transfers(spark: SparkSession, records: DataFrame, index: DataFrame | None, store: GraphStore,
                    run_at: _dt.datetime | str | None = None, stored_vertices: DataFrame | None = None,
-                   stored_edges: DataFrame | None = None, id_floor: tuple[int, int] | None = None) -> TransferPlan:
-    """Load transfer records into ``store``: vertex tables per label, edges, new identity index
-    entries, rejects and receipts. Every id is a function of the input, so a rerun rewrites the
-    same partitions with the same rows and adds nothing.
-
-    New vertex ids continue after the largest id of the index (and of ``stored_vertices``), or
-    from ``id_floor`` (first free vertex and edge id) when the caller keeps that mark; shared
-    vertices are numbered in (graph, identity) order, per-record vertices and edges by record id.
-    """
-    at = run_instant(run_at)
-    sub = transfer_subgraphs(records).checkpoint(eager=True)  # cut lineage: every write below reads this once
-    identities = identities_of(sub, index).checkpoint(eager=True)
-    summary = summary_of(sub, identities)
-
-    if id_floor is not None:
-        base_v, base_e = id_floor
-    else:
-        maxima = []
-        if index is not None:
-            maxima.append(index.agg(F.max("vertex_id")).first()[0])
-        if stored_vertices is not None:
-            maxima.append(stored_vertices.agg(F.max("vertex_id")).first()[0])
-        base_v = max([m for m in maxima if m is not None], default=0) + 1
-        base_e = (stored_edges.agg(F.max("edge_id")).first()[0] or 0) + 1 if stored_edges is not None else 1
-
-    new_ids = assign_dense_ids(identities.where(F.col("stored_id").isNull()), ["graph_name", "identity"],
-                               "vertex_id", base_v)
-    n_new = new_ids.count()
-    accepted = sub.where("_accepted")
-    rec_no = assign_dense_ids(accepted.select("record_id"), ["record_id"], "rec_no", 0)
-    n_accepted = rec_no.count()
-    acc = accepted.join(rec_no, "record_id")
-
-    ids = identities.join(new_ids.select("graph_name", "identity", "vertex_id"), ["graph_name", "identity"], "left") \
-        .select("graph_name", "identity", "label", "first_record_id", "batch_id",
-                F.coalesce("stored_id", "vertex_id").alias("vertex_id"), F.col("stored_id").isNull().alias("created"),
-                "properties", "records")
-
-    # Vertex ids per (record, slot): shared slots by lookup, per-record slots by arithmetic.
-    keep = ["record_id", "batch_id", "graph_name", "rec_no"]
-    slot_rows = vertices_of(acc, TRANSFER, keep)
-    shared_ids = lookup_split_hot(slot_rows.where(F.col("slot").isin(*SHARED_SLOTS)),
-                                  ids.select("graph_name", "identity", "vertex_id", "records"),
-                                  ["graph_name", "identity"], "records").select("record_id", "slot", "vertex_id")
-    k = F.array_position(F.array(*[F.lit(s) for s in PER_RECORD_SLOTS]), F.col("slot")) - 1
-    own = (slot_rows.where(F.col("slot").isin(*PER_RECORD_SLOTS))
-           .withColumn("vertex_id", (F.lit(base_v + n_new) + F.col("rec_no") * len(PER_RECORD_SLOTS) + k).cast("long")))
-    slot_ids = shared_ids.unionByName(own.select("record_id", "slot", "vertex_id"))
-
-    created_at = F.lit(at).cast("timestamp")
-    store.write_vertices(
-        ids.where("created").select("vertex_id", "label", "graph_name", "identity", "properties", "batch_id",
-                                    created_at.alias("created_at"))
-        .unionByName(own.select("vertex_id", "label", "graph_name", F.lit(None).cast("string").alias("identity"),
-                                "properties", "batch_id", created_at.alias("created_at"))))
-
-    e = edges_of(acc, TRANSFER, keep)
-    src = slot_ids.select("record_id", F.col("slot").alias("src_slot"), F.col("vertex_id").alias("src_id"))
-    dst = slot_ids.select("record_id", F.col("slot").alias("dst_slot"), F.col("vertex_id").alias("dst_id"))
-    edges = (e.join(src, ["record_id", "src_slot"]).join(dst, ["record_id", "dst_slot"])
-             .withColumn("edge_id", (F.lit(base_e) + F.col("rec_no") * len(TRANSFER.edges) + F.col("rule")).cast("long")))
-    store.write_edges(edges)
-
+                   next_id: int | None = None, first_id: int | None = None, rejects: str = "rejects",
+                   also: dict[str, DataFrame] | None = None) -> TransferPlan:
+    """Load transfer records into ``store``: typed vertex tables per label, edges, new identity index entries,
+    rejects, receipts and a summary with its counts per batch. A rerun replaces the load and adds nothing.
+
+    New vertex ids continue after the largest id of the index (and of ``stored_vertices``), or from
+    ``next_id`` when the caller keeps that mark; shared vertices are numbered in (graph, identity) order, the
+    others by record id. The ids of a record's six shared vertices are brought back to one row per record, in
+    which all its edges are then built.
+
+    A load that goes on from others gives ``first_id``, the first id that they could assign: it then also writes the
+    ``first_uses`` of vertices created since. Tables in ``also`` are committed together with the load."""
+    store = replace(store, attempt=uuid.uuid4().hex)
+    at = F.lit(run_instant(run_at)).cast("timestamp")
+    source = [c for c in records.columns if c not in BATCH_COLUMNS]
+    rejected = F.when(~F.col("_accepted"), F.struct(*source, reject_reasons().alias("reasons"))).alias("rejected")
+    slots = [s.slot for s in TRANSFER.vertices]
+    # Every write below reads this; what no write needs, such as candidate edges, is never built.
+    sub = transfer_subgraphs(records).select("record_id", "batch_id", "graph_name", "arrived_at", "_accepted", *slots, rejected).checkpoint()
+    identities = identities_of(sub, index).checkpoint()
+
+    if next_id is None:
+        tables = [t for t in (index, stored_vertices) if t is not None]
+        next_id = max([t.agg(F.max("vertex_id")).first()[0] or 0 for t in tables], default=0) + 1
+    made = assign_dense_ids(identities.where("stored_id is null"), ["graph_name", "identity"], "vertex_id", next_id)
+    next_id += made.count()
+    ids = (made.withColumn("created", F.lit(True))
+           .unionByName(identities.where("stored_id is not null").withColumn("vertex_id", F.col("stored_id")).withColumn("created", F.lit(False))))
+
+    # Six ids per record, each looked up once, then one row per record.
+    earlier = [F.col(s)[0]["identity"] for s in SHARED_SLOTS]
+    uses = F.array(*[F.struct(F.lit(s).alias("slot"), e.alias("identity"), (e.isin(*earlier[:k]) if k else F.lit(False)).alias("again"))
+                     for k, (s, e) in enumerate(zip(SHARED_SLOTS, earlier))])
+    found = lookup_split_hot(sub.where("_accepted").select("record_id", "batch_id", "graph_name", F.inline(uses)),
+                             ids.select("graph_name", "identity", "label", "vertex_id", "created", "first_record_id", "records"),
+                             ["graph_name", "identity"], "records").checkpoint()
+    linked = found.groupBy("record_id", "batch_id", "graph_name").agg(*[F.max(F.when(F.col("slot") == s, F.col("vertex_id"))).alias(s) for s in SHARED_SLOTS])
+    linked = assign_dense_ids(linked, ["record_id"], "number", 0)
+    own = [(F.lit(next_id) + F.col("number") * len(PER_RECORD_SLOTS) + k).cast("long").alias(s) for k, s in enumerate(PER_RECORD_SLOTS)]
+    linked = linked.select("record_id", "batch_id", "graph_name", *SHARED_SLOTS, *own)
+
+    store.write_vertices(_new_shared(ids, at).unionByName(_new_per_record(linked, sub, at), allowMissingColumns=True))
+    edges = F.array(*[F.struct((F.col("ingest_entity") * EDGES_PER_RECORD + k).alias("edge_id"), F.col(e.src).alias("src_id"), F.col(e.dst).alias("dst_id"),
+                               F.lit(e.label).alias("label")) for k, e in enumerate(TRANSFER.edges)])
+    store.write_edges(linked.select("record_id", "batch_id", "graph_name", F.inline(edges)).withColumn("properties", F.create_map().cast("map<string,string>")))
     store.update_identity_index(ids.where("created").select("identity", "vertex_id", "graph_name", "batch_id"))
-    store.write_rejects(rejects_of(sub, [c for c in records.columns if c not in BATCH_COLUMNS]))
-    store.write_receipts(receipts_of(acc, ids))
-    next_ids = (base_v + n_new + n_accepted * len(PER_RECORD_SLOTS), base_e + n_accepted * len(TRANSFER.edges))
-    return TransferPlan(sub, accepted, identities, summary, next_ids)
+    store.write_table(sub.where("not _accepted").select("rejected.*"), rejects)
+    first = F.col("created") & (F.col("first_record_id") == F.col("record_id"))
+    store.write_table(found.where("not again").select("record_id", "identity", "label", first.alias("created"), "vertex_id", "graph_name", "batch_id"), "receipts", fmt="json")
+    next_id += linked.count() * len(PER_RECORD_SLOTS)
+    counted = summary_of(sub, identities).withColumns({"rejected": (F.col("status") == "rejected").cast("long"), "new_vertices": F.col("new_vertices").cast("long"), "edges": F.col("edges").cast("long")})
+    store.write_table(with_counts(counted, "batch_id", COUNTS), "summary")
+    store.write_table(spark.createDataFrame([(next_id,)], "next_id long"), "id_marks")
+    if first_id is not None:
+        created = identities.where((F.col("stored_id") >= first_id) | F.col("stored_id").isNull())
+        store.write_table(created.select("graph_name", "identity", "arrived_at", "batch_id", F.col("first_record_id").alias("record_id")), "first_uses")
+    for name, table in (also or {}).items():
+        store.write_table(table, name)
+    store.commit(spark)
+    return TransferPlan(identities, summary_in(spark, store).where(F.col("epoch") == store.epoch).select(*SUMMARY), next_id)
+
+
+#: What the tasks that write the summary count per batch.
+COUNTS = ["rejected", "new_vertices", "edges"]
+
+
+def summary_in(spark: SparkSession, store: GraphStore) -> DataFrame:
+    """One row per record that the store's loads took in."""
+    rows = store.read(spark, "summary").where("counted is null")
+    return rows.withColumns({c: F.col(c).cast("int") for c in ("new_vertices", "edges")}).select(*SUMMARY, "epoch")
+
+
+def metrics_in(spark: SparkSession, store: GraphStore, by: str = "batch_id") -> DataFrame:
+    """Records, rejected, new_vertices and edges per batch (or per ``epoch``), as counted while writing."""
+    return counts_of(store.read(spark, "summary"), by, COUNTS)
+
+
+def _new_shared(ids: DataFrame, at: Column) -> DataFrame:
+    return ids.where("created").select("vertex_id", "label", "graph_name", "identity", F.lit(None).cast("long").alias("record_id"), F.lit(None).cast("string").alias("slot"),
+                                       F.lit(0).alias("pos"), "batch_id", at.alias("created_at"), *SHARED_SCHEMAS)
+
+
+def _new_per_record(linked: DataFrame, sub: DataFrame, at: Column) -> DataFrame:
+    """The vertices that every record has for itself; only the transaction has properties."""
+    props = sub.where("_accepted").select("record_id", F.col("transaction")[0]["props"].alias("_transaction"))
+    rows = linked.join(props, "record_id")
+    labels = {s.slot: s.label for s in TRANSFER.vertices}
+    kind = nullable(TRANSACTION)
+    each = F.array(*[F.struct(F.col(s).alias("vertex_id"), F.lit(labels[s]).alias("label"), F.lit(s).alias("slot"),
+                              (F.col("_transaction") if s == "transaction" else F.lit(None)).cast(kind).alias("_props")) for s in PER_RECORD_SLOTS])
+    return rows.select("record_id", "batch_id", "graph_name", F.inline(each)).select(
+        "vertex_id", "label", "graph_name", F.lit(None).cast("string").alias("identity"), "record_id", "slot", F.lit(0).alias("pos"), "batch_id", at.alias("created_at"),
+        F.col("_props").alias("transaction"))
 
 
 def identities_of(sub: DataFrame, index: DataFrame | None) -> DataFrame:
-    """Per (graph, identity) of the accepted records: label, first record and its batch, number of
+    """Per (graph, identity) of the accepted records: label, typed properties, first record and its batch, number of
     records using it, and the stored id when the index has it."""
-    accepted = sub.where("_accepted")
-    uses = shared_uses(accepted, ["record_id", "batch_id", "graph_name", "arrived_at"])
+    uses = shared_uses(sub.where("_accepted"), ["record_id", "batch_id", "graph_name", "arrived_at"])
     firsts = first_occurrences(uses, ["graph_name", "identity"], record_order(),
-                               ["label", "record_id", "batch_id", "properties"], count_col="records")
+                               ["label", "record_id", "batch_id", "arrived_at", *SHARED_SCHEMAS], count_col="records")
     return resolve_existing(firsts.withColumnRenamed("record_id", "first_record_id"), index)
 
 
 def summary_of(sub: DataFrame, identities: DataFrame) -> DataFrame:
     """Per record: status, vertices it created, shared vertices it reused, edges."""
-    new_by_record = (identities.where(F.col("stored_id").isNull())
+    new_by_record = (identities.where("stored_id is null")
                      .groupBy(F.col("first_record_id").alias("record_id")).agg(F.count(F.lit(1)).alias("_new")))
-    per_record = len(PER_RECORD_SLOTS)
-    acc = F.col("_accepted")
-    new = F.coalesce("_new", F.lit(0))
-    return (sub.select("record_id", "batch_id", "graph_name", "_accepted", _distinct_shared_in_record().alias("_shared"),
-                       count_edges().alias("_edges"))
+    ok, new = F.col("_accepted"), F.coalesce("_new", F.lit(0))
+    return (sub.select("record_id", "batch_id", "graph_name", "_accepted", _distinct_shared_in_record().alias("_shared"))
             .join(new_by_record, "record_id", "left")
-            .select("record_id", "batch_id", "graph_name",
-                    F.when(acc, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-                    F.when(acc, new + per_record).otherwise(0).cast("int").alias("new_vertices"),
-                    F.when(acc, F.col("_shared") - new).otherwise(0).cast("int").alias("reused_vertices"),
-                    F.when(acc, F.col("_edges")).otherwise(0).cast("int").alias("edges")))
-
-
-def plan_transfer_load_from(sub: DataFrame, index: DataFrame | None) -> TransferPlan:
-    """:func:`plan_transfer_load` over an already built subgraph frame."""
-    identities = identities_of(sub, index)
-    return TransferPlan(sub, sub.where("_accepted"), identities, summary_of(sub, identities))
-
+            .select("record_id", "batch_id", "graph_name", F.when(ok, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+                    F.when(ok, new + len(PER_RECORD_SLOTS)).otherwise(0).cast("int").alias("new_vertices"),
+                    F.when(ok, F.col("_shared") - new).otherwise(0).cast("int").alias("reused_vertices"),
+                    F.when(ok, len(TRANSFER.edges)).otherwise(0).cast("int").alias("edges")))
 
-def receipts_of(accepted: DataFrame, ids: DataFrame) -> DataFrame:
-    """Per accepted record and distinct shared vertex: identity, label, whether this record created
-    it, and its vertex id."""
-    uses = shared_uses(accepted, ["record_id", "batch_id", "graph_name"])
-    return (lookup_split_hot(uses, ids.select("graph_name", "identity", "vertex_id", "created", "first_record_id", "records"),
-                             ["graph_name", "identity"], "records")
-            .select("record_id", "identity", "label",
-                    (F.col("created") & (F.col("first_record_id") == F.col("record_id"))).alias("created"),
-                    "vertex_id", "batch_id"))
 
-
-# --------------------------------------------------------------------------------------------
-# Whole-load entry point
-
-
-def load_store(spark: SparkSession, root: str, run_at: str = "2026-03-01T00:00:00+00:00") -> GraphStore:
+def load_store(spark: SparkSession, root: str, run_at: str = "2026-03-01T00:00:00+00:00", job: str = "transfer_load") -> GraphStore:
     """Load the transfer feed under ``root``, as it is now, into a new store."""
-    store = GraphStore(job_dir(spark, "transfer_load"))
-    records = transfer_records(spark, root)
-    index = read_table(spark, root, "identity_index")
-    plan = load_transfers(spark, records, index, store, run_at=run_at)
-    plan.summary.write.parquet(f"{store.root}/summary")
-    metrics_of(spark.read.parquet(f"{store.root}/summary")).write.parquet(f"{store.root}/metrics")
+    store = GraphStore(job_dir(spark, job))
+    load_transfers(spark, transfer_records(spark, root), read_table(spark, root, "identity_index"), store, run_at=run_at)
     return store
-
-
-def metrics_of(summary: DataFrame) -> DataFrame:
-    """Per owning batch: records processed, rejected, vertices and edges written."""
-    return (summary.groupBy("batch_id")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col("status") == "rejected").alias("rejected"),
-                 F.sum("new_vertices").cast("long").alias("new_vertices"),
-                 F.sum("edges").cast("long").alias("edges")))

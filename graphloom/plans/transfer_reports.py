@@ -6,20 +6,20 @@ jobs state the same results in plain SQL over those tables; the test suite compa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.identity import plain_identity
 from graphloom.functions.ids import element_id
 from graphloom.functions.properties import default_from_attributes, dropped_micros, normalize_timestamp
 from graphloom.operators.identity import lookup_split_hot, resolve_existing
-from graphloom.operators.subgraph import count_edges, count_vertices, props_as_map, slot_fields, typed_vertices
+from graphloom.operators.subgraph import count_edges, count_vertices, typed_vertices
 from graphloom.operators.validate import gate_batches, route_gated
 from graphloom.plans import transfer as T
-from graphloom.sources.feeds import blank, owned_records, read_table, with_batch_context
+from graphloom.plans.documents import subgraph_documents
+from graphloom.sources.feeds import BATCH_COLUMNS, blank, owned_records, read_table, with_batch_context
 from graphloom.session import job_dir
 from graphloom.sources.sinks import GraphStore, dump_subgraphs
-from graphloom.sources.sinks import route_by_graph as write_by_graph
 
 PARTY_FIELDS = ["FirstName", "LastName", "StreetAddress", "City", "State", "Country", "PhoneNumber", "Email"]
 
@@ -77,8 +77,7 @@ idx AS (SELECT graph_name, identity, min(vertex_id) AS stored_id FROM identity_i
 
 def transfer_graph_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every transfer record into the graph its batch names; one status row per record."""
-    store = T.load_store(spark, root)
-    return spark.read.parquet(f"{store.root}/summary")
+    return T.summary_in(spark, T.load_store(spark, root)).select(*T.SUMMARY)
 
 
 TRANSFER_GRAPH_LOAD_SQL = TRANSFER_SQL_PRELUDE + """,
@@ -93,11 +92,13 @@ SELECT j.record_id, j.batch_id, j.graph_name,
 FROM judged j LEFT JOIN newc USING (record_id) LEFT JOIN shared USING (record_id)
 """
 
+# A feed that arrives as a stream comes to the same.
+TRANSFER_STREAM_INGEST_SQL = "WITH load AS (" + TRANSFER_GRAPH_LOAD_SQL + ") SELECT record_id, status, new_vertices, reused_vertices, edges FROM load"
+
 
 def ingest_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per owning batch: records, rejected, new vertices and edges, as the load recorded them."""
-    store = T.load_store(spark, root)
-    return spark.read.parquet(f"{store.root}/metrics")
+    """Per owning batch: records, rejected, new vertices and edges, as the load's writing tasks counted them."""
+    return T.metrics_in(spark, T.load_store(spark, root))
 
 
 INGEST_METRICS_SQL = "WITH load AS (" + TRANSFER_GRAPH_LOAD_SQL + """)
@@ -109,22 +110,14 @@ FROM load GROUP BY batch_id
 
 def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted record and distinct shared vertex: identity, label, created, vertex id."""
-    return _receipts(spark, T.load_store(spark, root))
-
-
-def _receipts(spark: SparkSession, store: GraphStore) -> DataFrame:
-    return (spark.read.schema("record_id long, identity string, label string, created boolean, vertex_id long, batch_id long")
-            .json(store.receipts_path).drop("batch_id"))
+    return T.load_store(spark, root).read(spark, "receipts", fmt="json").select("record_id", "identity", "label", "created", "vertex_id")
 
 
 def identity_index_update(spark: SparkSession, root: str) -> DataFrame:
     """The identity index entries the load appended: one per newly created shared vertex."""
     store = T.load_store(spark, root)
-    added = store.read(spark, "identity_index")
-    vertices = store.read(spark, "vertices").select("vertex_id", "label")
-    receipts = _receipts(spark, store).where("created").select("identity", "vertex_id", F.col("record_id").alias("first_record_id"))
-    return (added.join(vertices, "vertex_id").join(receipts, ["identity", "vertex_id"])
-            .select("graph_name", "identity", "label", "first_record_id", "batch_id", "vertex_id"))
+    made = store.read(spark, "receipts", fmt="json").where("created").select("vertex_id", "label", F.col("record_id").alias("first_record_id"))
+    return store.read(spark, "identity_index").join(made, "vertex_id").select("graph_name", "identity", "label", "first_record_id", "batch_id", "vertex_id")
 
 
 IDENTITY_INDEX_UPDATE_SQL = TRANSFER_SQL_PRELUDE + """
@@ -133,10 +126,6 @@ FROM firsts f LEFT JOIN idx USING (graph_name, identity) WHERE idx.stored_id IS
 """
 
 
-def plan(spark: SparkSession, root: str) -> T.TransferPlan:
-    return T.plan_transfer_load(T.transfer_records(spark, root), read_table(spark, root, "identity_index"))
-
-
 def record_split_counts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and rejected records per graph of the owning batch."""
     sub = T.transfer_subgraphs(T.transfer_records(spark, root))
@@ -191,15 +180,14 @@ FROM slots s LEFT JOIN idx USING (graph_name, identity) WHERE s.label = 'person'
 
 
 def route_by_graph(spark: SparkSession, root: str) -> DataFrame:
-    """Write the shared vertices of every accepted record into its graph's own partition. Per graph and
-    label: records in that graph and distinct identities."""
-    folder = f"{job_dir(spark, 'route_by_graph')}/vertex_uses"
-    uses = T.shared_uses(T.transfer_subgraphs(T.transfer_records(spark, root)).where("_accepted"), ["record_id", "graph_name"])
-    write_by_graph(uses, folder)
-    routed = spark.read.schema(uses.schema).parquet(folder)
+    """Load each accepted record's vertices and edges into its own graph's partitions, where equal vertices of two
+    graphs stay apart. Per graph and label: records in that graph and distinct vertices."""
+    store = GraphStore(job_dir(spark, "route_by_graph"))
+    T.load_transfers(spark, T.transfer_records(spark, root), None, store)
+    uses = store.read(spark, "receipts", fmt="json")
     records, vertices = (
-        routed.select("graph_name", "label", column).distinct().groupBy("graph_name", "label").agg(F.count(F.lit(1)).alias(name))
-        for column, name in (("record_id", "records"), ("identity", "vertices")))
+        uses.select("graph_name", "label", column).distinct().groupBy("graph_name", "label").agg(F.count(F.lit(1)).alias(name))
+        for column, name in (("record_id", "records"), ("vertex_id", "vertices")))
     return records.join(vertices, ["graph_name", "label"])
 
 
@@ -228,10 +216,11 @@ FROM firsts f JOIN counts c USING (graph_name, identity) LEFT JOIN idx USING (gr
 
 
 def transfer_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected records with every reason, in the source schema. Written under the job folder
-    as well, so they can be replayed once fixed."""
-    store = T.load_store(spark, root)
-    return spark.read.parquet(store.rejects_path).select("record_id", "batch_id", "reasons", "SenderFirstName", "AmountSent")
+    """Write rejected records with every reason, in their source schema, so they can be replayed once fixed."""
+    records = T.transfer_records(spark, root)
+    folder = f"{job_dir(spark, 'transfer_rejects')}/rejects"
+    T.rejects_of(T.transfer_subgraphs(records), [c for c in records.columns if c not in BATCH_COLUMNS]).write.parquet(folder)
+    return spark.read.parquet(folder).select("record_id", "batch_id", "reasons", "SenderFirstName", "AmountSent")
 
 
 def _sql_reasons() -> str:
@@ -252,28 +241,12 @@ FROM judged WHERE NOT ok
 # Dry runs and gates
 
 
-def subgraph_documents(sub: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
-    """One JSON-ready subgraph document per accepted record: new vertices and edges."""
-    vertex_parts = [_doc_vertex(s.slot, s.label, slot_fields(sub, s.slot)) for s in T.TRANSFER.vertices]
-    return sub.where("_accepted").select(
-        *keep, F.concat(*vertex_parts).alias("newVertices"),
-        F.transform(F.filter("_edges", lambda e: e["ok"]),
-                    lambda e: F.struct(e["label"].alias("label"), e["src_slot"].alias("from"), e["dst_slot"].alias("to"))).alias("edges"))
-
-
-def _doc_vertex(slot: str, label: str, fields: list[str]) -> Column:
-    def make(e: Column) -> Column:
-        return F.struct(F.lit(slot).alias("slot"), F.lit(label).alias("label"), e["identity"].alias("identity"),
-                        props_as_map(e["props"], fields).alias("properties"))
-    return F.transform(F.col(slot), make)
-
-
 def transfer_subgraph_dump(spark: SparkSession, root: str) -> DataFrame:
     """Dry run: every good record's subgraph as one JSON document; no identity lookup, no writes
     to a graph. Returns one summary row per document."""
     sub = T.transfer_subgraphs(T.any_copy_transfers(spark, root), with_batches=False)
     sub = sub.checkpoint(eager=True)
-    dump_subgraphs(subgraph_documents(sub), f"{job_dir(spark, 'transfer_subgraph_dump')}/documents")
+    dump_subgraphs(subgraph_documents(sub, T.TRANSFER), f"{job_dir(spark, 'transfer_subgraph_dump')}/documents")
     return dump_summary(sub)
 
 
@@ -321,8 +294,8 @@ GROUP BY t.batch_id
 def distinct_party_estimate(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Per graph and day of sending: an estimate of distinct sender persons (HyperLogLog++,
     relative standard deviation ``rsd``) and the exact record count."""
-    p = plan(spark, root)
-    return (p.accepted.select("graph_name", F.date_from_unix_date(F.floor(F.unix_micros("SentAt") / 86_400_000_000).cast("int")).alias("day"),
+    accepted = T.transfer_subgraphs(T.transfer_records(spark, root)).where("_accepted")
+    return (accepted.select("graph_name", F.date_from_unix_date(F.floor(F.unix_micros("SentAt") / 86_400_000_000).cast("int")).alias("day"),
                               F.col("sender_name")[0]["identity"].alias("sender"))
             .groupBy("graph_name", "day")
             .agg(F.approx_count_distinct("sender", rsd).alias("senders"), F.count(F.lit(1)).alias("records")))
@@ -336,19 +309,18 @@ FROM judged WHERE ok GROUP BY ALL
 
 
 def stale_identity_report(spark: SparkSession, root: str) -> DataFrame:
-    """Index entries whose stored vertex is gone, and how many records reuse each one."""
+    """Index entries whose stored vertex is gone, and how many accepted records reuse each one."""
     index = read_table(spark, root, "identity_index")
     vertices = read_table(spark, root, "graph_vertices").select("vertex_id")
     stale = index.join(vertices, "vertex_id", "left_anti").select("identity", "vertex_id", "graph_name").distinct()
     records = T.transfer_records(spark, root)
-    sub = T.transfer_subgraphs(records)
-    uses = T.shared_uses(sub, ["record_id", "graph_name"])
+    uses = T.shared_uses(T.transfer_subgraphs(records).where("_accepted"), ["record_id", "graph_name"])
     per_identity = uses.groupBy("graph_name", "identity").agg(F.count(F.lit(1)).alias("affected_records"))
     return (stale.join(per_identity, ["graph_name", "identity"], "left")
             .select("identity", "vertex_id", "graph_name", F.coalesce("affected_records", F.lit(0)).alias("affected_records")))
 
 
-STALE_IDENTITY_REPORT_SQL = TRANSFER_SQL_PRELUDE.replace(_sql_slots("judged", "ok"), _sql_slots("judged", "TRUE")) + """,
+STALE_IDENTITY_REPORT_SQL = TRANSFER_SQL_PRELUDE + """,
 stale AS (SELECT DISTINCT identity, vertex_id, graph_name FROM identity_index i
           WHERE NOT EXISTS (SELECT 1 FROM graph_vertices v WHERE v.vertex_id = i.vertex_id))
 SELECT s.identity, s.vertex_id, s.graph_name, count(DISTINCT u.record_id) AS affected_records
@@ -542,10 +514,11 @@ def custom_writer_hook(spark: SparkSession, root: str, writer=None) -> DataFrame
 
     store = GraphStore(job_dir(spark, "custom_writer"))
     sub = T.transfer_subgraphs(T.transfer_records(spark, root))
-    docs = subgraph_documents(sub, ("record_id", "graph_name", "batch_id"))
+    docs = subgraph_documents(sub, T.TRANSFER, ("record_id", "graph_name", "batch_id"))
     write_with(docs, writer or acknowledge_writer).write.parquet(f"{store.root}/responses")
     responses = spark.read.parquet(f"{store.root}/responses")
     store.update_identity_index(index_feed(responses))
+    store.commit(spark)
     return responses
 
 

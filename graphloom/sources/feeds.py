@@ -37,20 +37,27 @@ def distinct_records(records: DataFrame, key: str = "record_id", order: str = "b
     return records.groupBy(key).agg(*[F.min_by(c, order).alias(c) for c in records.columns if c != key])
 
 
-def owned_records(records: DataFrame, batches: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per record, in its earliest batch (arrival time, then batch id), with that batch's
-    graph name, mapping name, arrival time and attributes. Records of unknown batches keep null
-    context and lose to any known batch.
+def with_delivery(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each row with its batch's graph name, mapping name, arrival time and attributes, null for unknown batches.
 
     The batch table is joined by key; adaptive execution broadcasts it only when its measured size
     is under the broadcast threshold and keeps a shuffle join beyond."""
-    ctx = batches.select("batch_id", *BATCH_COLUMNS)
-    joined = records.join(ctx, "batch_id", "left")
-    cols = [c for c in joined.columns if c != key]
-    return (joined.groupBy(key).agg(F.min_by(F.struct(*cols), earliest_first()).alias("_r"))
+    return records.join(batches.select("batch_id", *BATCH_COLUMNS), "batch_id", "left")
+
+
+def first_delivery(delivered: DataFrame, key: str = "record_id") -> DataFrame:
+    """One row per record, from its earliest batch (arrival time, then batch id). Any known batch comes before
+    unknown ones."""
+    cols = [c for c in delivered.columns if c != key]
+    return (delivered.groupBy(key).agg(F.min_by(F.struct(*cols), earliest_first()).alias("_r"))
             .select(key, "_r.*"))
 
 
+def owned_records(records: DataFrame, batches: DataFrame, key: str = "record_id") -> DataFrame:
+    """One row per record, in its earliest batch, with that batch's context."""
+    return first_delivery(with_delivery(records, batches), key)
+
+
 def with_batch_context(records: DataFrame, batches: DataFrame, key: str = "record_id") -> DataFrame:
     """Every distinct (record, batch) with the batch's graph name, mapping name and attributes
     unchanged, and the record's position within its batch (rank of its key, from 0). The rank is

@@ -1,111 +1,85 @@
-"""Transfer records arriving as a stream.
+"""Transfer records arriving as a stream, each row with its batch's context.
 
 * :func:`start_subgraph_dump`: stateless mapping of each arriving record to a subgraph document,
   appended to a JSON sink. The file sink and the checkpoint make it exactly-once; the only state is
   the set of record ids already emitted, so copies and re-deliveries give no second document.
-* :func:`start_ingest`: the full load per micro-batch (``foreachBatch``). Every table is written
-  under the micro-batch's ``epoch`` partition, and each micro-batch reads only the state of earlier
-  epochs, so a retried micro-batch rewrites the same rows and a restart resumes where the
-  checkpoint stopped. Records already loaded by an earlier epoch are skipped: only the earlier
-  epochs' ids that this micro-batch holds are looked up (see :func:`graphloom.operators.merge.unseen`).
-  Each micro-batch's totals are observed while its summary is written and kept per epoch
-  (:func:`read_epoch_metrics`).
+* :func:`start_ingest`: the full load per micro-batch. A micro-batch is one load of the store: it reads what
+  earlier ones committed and replaces its own earlier attempt, so a restart or a retry adds nothing.
+
+Where one micro-batch ends and the next begins changes no result. A vertex is created by the micro-batch that
+shows it first, but the record it is counted for is the first by arrival: every micro-batch notes
+its first use of each vertex, and :func:`read_ingest_summary` takes the earliest.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graphloom.operators.merge import unseen
-from graphloom.operators.subgraph import count_edges, count_vertices
 from graphloom.plans import transfer as T
-from graphloom.sources.feeds import owned_records
+from graphloom.plans.documents import DOCUMENT, subgraph_documents
+from graphloom.session import job_dir
+from graphloom.sources.feeds import first_delivery, read_table
 from graphloom.sources.sinks import GraphStore
+from graphloom.streaming.replay import replay_feed
 
-def epoch_metrics() -> list[Column]:
-    """Totals of one micro-batch, observed on the summary rows as they are written (no second pass)."""
-    return [
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("status") == "rejected").alias("rejected"),
-        F.sum("new_vertices").cast("long").alias("new_vertices"),
-        F.sum("edges").cast("long").alias("edges"),
-    ]
-
-DOCUMENT_SCHEMA = "record_id long, new_vertices int, edges int, transaction_service string, amount double"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def dump_rows(sub: DataFrame) -> DataFrame:
-    """Summary columns of the subgraph document of each good record."""
-    return sub.where("_accepted").select(
-        "record_id", count_vertices(T.TRANSFER).alias("new_vertices"), count_edges().alias("edges"),
-        F.col("transaction")[0]["props"]["SenderService"].alias("transaction_service"),
-        F.col("transaction")[0]["props"]["AmountSent"].alias("amount"))
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB rather than in memory."""
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
 
 
 def start_subgraph_dump(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Continuously turn arriving transfer rows into one document per good record."""
-    once = stream.dropDuplicates(["record_id"])
-    sub = T.transfer_subgraphs(once, with_batches=False)
-    writer = (dump_rows(sub).writeStream.format("json").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
+    """Continuously turn arriving transfer rows into one subgraph document per good record."""
+    documents = subgraph_documents(T.transfer_subgraphs(stream.dropDuplicates(["record_id"]), with_batches=False), T.TRANSFER)
+    writer = documents.writeStream.format("json").outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def read_documents(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(DOCUMENT_SCHEMA).json(out_path)
+    return spark.read.schema(f"record_id long, {DOCUMENT}").json(out_path)
 
 
-def ingest_epoch(spark: SparkSession, rows: DataFrame, epoch: int, batches: DataFrame, base_index: DataFrame,
-                 root: str, run_at: _dt.datetime | str | None = None) -> None:
-    """Load one micro-batch of transfer rows on top of the state of earlier epochs.
-
-    Earlier state is read with ``epoch < N`` only, so a retried micro-batch never sees its own
-    output. The first free vertex and edge ids are kept in a one-row-per-epoch table, so an epoch
-    never scans earlier vertices or edges to number its own."""
+def ingest_epoch(spark: SparkSession, rows: DataFrame, epoch: int, base_index: DataFrame, root: str,
+                 run_at: _dt.datetime | str | None = None) -> None:
+    """Load one micro-batch of delivered transfer rows on top of what earlier epochs committed."""
     store = GraphStore(root, epoch=epoch)
-    earlier = GraphStore(root)
+    records = first_delivery(rows)
+    done = store.read(spark, "summary", before=epoch)
+    if done is not None:
+        records = unseen(records, done.where("counted is null"), ["record_id"])
+    columns = ["identity", "vertex_id", "graph_name", "batch_id"]
+    first_id = (base_index.agg(F.max("vertex_id")).first()[0] or 0) + 1
+    index, next_id = base_index.select(*columns), first_id
+    if done is not None:
+        index = index.unionByName(store.read(spark, "identity_index", before=epoch).select(*columns))
+        next_id = store.read(spark, "id_marks", before=epoch).agg(F.max("next_id")).first()[0]
+    T.load_transfers(spark, records, index, store, run_at=run_at, next_id=next_id, first_id=first_id)
 
-    def before(table: str) -> DataFrame | None:
-        df = earlier.read(spark, table)
-        return None if df is None else df.where(F.col("epoch") < epoch)
 
-    records = owned_records(rows, batches)
-    done = before("summary_table")
-    if done is not None:
-        records = unseen(records, done, ["record_id"])
-    index = base_index.select("identity", "vertex_id", "graph_name", "batch_id")
-    prior_index = before("index")
-    if prior_index is not None:
-        index = index.unionByName(prior_index.select("identity", "vertex_id", "graph_name", "batch_id"))
-    marks = before("id_marks")
-    floor = None
-    if marks is not None:
-        row = marks.agg(F.max("next_vertex_id"), F.max("next_edge_id")).first()
-        floor = (row[0], row[1]) if row[0] is not None else None
-    if floor is None:
-        floor = ((base_index.agg(F.max("vertex_id")).first()[0] or 0) + 1, 1)
-    plan = T.load_transfers(spark, records, index, store, run_at=run_at, id_floor=floor)
-    seen = Observation(f"ingest_epoch_{epoch}")
-    store.write_table(plan.summary.observe(seen, *epoch_metrics()), "summary_table")
-    m = seen.get
-    store.write_table(spark.createDataFrame(
-        [(epoch, *[int(m.get(c) or 0) for c in ("records", "rejected", "new_vertices", "edges")])],
-        "micro_batch long, records long, rejected long, new_vertices long, edges long"), "epoch_metrics")
-    store.write_table(spark.createDataFrame([plan.next_ids], "next_vertex_id long, next_edge_id long"), "id_marks")
-
-
-def start_ingest(stream: DataFrame, batches: DataFrame, base_index: DataFrame, root: str, checkpoint: str,
+def start_ingest(stream: DataFrame, base_index: DataFrame, root: str, checkpoint: str,
                  run_at: _dt.datetime | str | None = None, available_now: bool = True) -> StreamingQuery:
     """Continuously load arriving transfer rows into the graph under ``root``."""
     spark = stream.sparkSession
 
     def each(rows: DataFrame, epoch: int) -> None:
-        ingest_epoch(spark, rows, epoch, batches, base_index, root, run_at)
+        ingest_epoch(spark, rows, epoch, base_index, root, run_at)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -113,13 +87,61 @@ def start_ingest(stream: DataFrame, batches: DataFrame, base_index: DataFrame, r
 
 
 def read_epoch_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per micro-batch: records loaded or rejected, new vertices and edges, as observed while the
-    micro-batch's summary was written."""
-    return spark.read.parquet(f"{root}/epoch_metrics").select(
-        "micro_batch", "records", "rejected", "new_vertices", "edges")
+    """Per micro-batch that held rows: records loaded or rejected, vertices and edges written, as its writing tasks
+    counted them. Rows that only repeat earlier records count nowhere."""
+    store = GraphStore(root)
+    counts = T.metrics_in(spark, store, by="epoch")
+    return (store.read(spark, "id_marks").select("epoch").join(counts, "epoch", "left").na.fill(0)
+            .select(F.col("epoch").alias("micro_batch"), "records", "rejected", "new_vertices", "edges"))
 
 
 def read_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row per record loaded by the stream so far."""
-    return spark.read.parquet(f"{root}/summary_table").select(
-        "record_id", "status", "new_vertices", "reused_vertices", "edges")
+    """One row per record loaded by the stream so far; each new vertex counts for the first record that uses it."""
+    store = GraphStore(root)
+    first = (store.read(spark, "first_uses").groupBy("graph_name", "identity")
+             .agg(F.min(F.struct("arrived_at", "batch_id", "record_id"))["record_id"].alias("record_id")))
+    new = first.groupBy("record_id").agg(F.count(F.lit(1)).cast("int").alias("_first"))
+    own = F.when(F.col("status") == "loaded", len(T.PER_RECORD_SLOTS)).otherwise(0)
+    created = own + F.coalesce("_first", F.lit(0))
+    return (T.summary_in(spark, store).join(new, "record_id", "left")
+            .select("record_id", "status", created.alias("new_vertices"), (F.col("new_vertices") + F.col("reused_vertices") - created).alias("reused_vertices"), "edges"))
+
+
+# --------------------------------------------------------------------------------------------
+# The stored feed, streamed
+
+
+def _ingested(spark: SparkSession, root: str, job: str) -> str:
+    folder = job_dir(spark, job)
+    stream = replay_feed(read_table(spark, root, "transfers"), read_table(spark, root, "batches"), f"{folder}/deliveries")
+    start_ingest(stream, read_table(spark, root, "identity_index"), f"{folder}/graph", f"{folder}/checkpoint", run_at="2026-03-01T00:00:00+00:00").awaitTermination()
+    return f"{folder}/graph"
+
+
+def transfer_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the transfer feed as a stream, until all of it has arrived."""
+    return read_ingest_summary(spark, _ingested(spark, root, "transfer_stream_ingest"))
+
+
+def transfer_stream_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """What each micro-batch of that load took in, rejected and wrote."""
+    return read_epoch_metrics(spark, _ingested(spark, root, "transfer_stream_metrics"))
+
+
+def transfer_stream_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Write each good record's subgraph document as the feed streams in; one summary row per document."""
+    folder = job_dir(spark, "transfer_stream_dump")
+    stream = replay_feed(read_table(spark, root, "transfers"), read_table(spark, root, "batches"), f"{folder}/deliveries")
+    start_subgraph_dump(stream, f"{folder}/documents", f"{folder}/checkpoint").awaitTermination()
+    paid = F.filter("newVertices", lambda v: v["slot"] == "transaction")[0]["properties"]
+    return read_documents(spark, f"{folder}/documents").select(
+        "record_id", F.size("newVertices").alias("new_vertices"), F.size("edges").alias("edges"),
+        paid["SenderService"].alias("transaction_service"), paid["AmountSent"].cast("double").alias("amount"))
+
+
+TRANSFER_STREAM_DUMP_SQL = """
+WITH one AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id) = 1)
+SELECT record_id, 10 AS new_vertices, 17 AS edges,
+       CASE WHEN coalesce(SenderService, '') = '' THEN 'FakeMoneyService' ELSE SenderService END AS transaction_service,
+       AmountSent AS amount
+FROM one WHERE """ + " AND ".join(f"coalesce({c}, '') <> ''" for c in T.MAPPED_TEXT) + " AND AmountSent IS NOT NULL"

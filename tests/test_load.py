@@ -12,11 +12,11 @@ from graphloom.streaming.transfers import ingest_epoch
 
 
 def _counts(spark, store):
-    v = spark.read.parquet(store.vertices_path)
+    v = store.read(spark, "vertices")
     return {
         "vertices": sorted((r.label, r["count"]) for r in v.groupBy("label").count().collect()),
-        "edges": spark.read.parquet(store.edges_path).count(),
-        "index": spark.read.parquet(store.index_path).count(),
+        "edges": store.read(spark, "edges").count(),
+        "index": store.read(spark, "identity_index").count(),
         "distinct_vertex_ids": v.select("vertex_id").distinct().count(),
         "vertex_rows": v.count(),
     }
@@ -32,9 +32,9 @@ def test_rerun_adds_nothing_and_edges_have_both_ends(spark):
     T.load_transfers(spark, records, index, store, run_at="2026-03-01T00:00:00")
     assert _counts(spark, store) == first
     assert first["distinct_vertex_ids"] == first["vertex_rows"]
-    v = spark.read.parquet(store.vertices_path).select("vertex_id")
+    v = store.read(spark, "vertices").select("vertex_id")
     stored = index.select("vertex_id")
-    ends = spark.read.parquet(store.edges_path).select(F.explode(F.array("src_id", "dst_id")).alias("vertex_id"))
+    ends = store.read(spark, "edges").select(F.explode(F.array("src_id", "dst_id")).alias("vertex_id"))
     assert ends.join(v.unionByName(stored), "vertex_id", "left_anti").count() == 0
     assert v.join(stored, "vertex_id").count() == 0  # new ids never collide with stored ones
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from graphloom.plans import dispatch, social, transfer_reports
 from graphloom.session import work_dir
 from graphloom.sources.feeds import read_table
+from graphloom.sources.sinks import GraphStore
 from helpers import sf_dir
 
 
@@ -52,19 +53,30 @@ def test_gated_batches_are_routed_whole(spark):
     assert written(spark, "batch_attribute_check", "failed/batches.parquet").count() == checked.where("not ok").count()
 
 
+def store_of(spark, job, ids="long"):
+    return GraphStore(max(glob.glob(f"{work_dir(spark)}/graphloom/{job}/*"), key=os.path.getmtime), ids=ids)
+
+
 def test_each_graph_has_its_own_partition(spark):
-    report = transfer_reports.route_by_graph(spark, sf_dir())
-    uses = written(spark, "route_by_graph", "vertex_uses").where("label = 'person'").withColumn("graph_name", F.col("graph_name").cast("string"))
-    want = {r.graph_name: r.n for r in uses.groupBy("graph_name").agg(F.count_distinct("identity").alias("n")).collect()}
-    assert {r.graph_name: r.vertices for r in report.where("label = 'person'").collect()} == want and want
+    report = {(r.graph_name, r.label): r.vertices for r in transfer_reports.route_by_graph(spark, sf_dir()).collect()}
+    store = store_of(spark, "route_by_graph")
+    held = store.read(spark, "vertices").where("identity is not null").groupBy("graph_name", "label").count().collect()
+    assert {(r.graph_name, r.label): r["count"] for r in held} == report and report
+    graphs = {name for name, _ in report}
+    for table in ("edges", "vertices/label=person"):
+        assert {os.path.basename(f) for f in glob.glob(f"{store.root}/{table}/*/*/graph_name=*")} == {f"graph_name={g}" for g in graphs}
 
 
-def test_increment_inserts_only_absent_vertices(spark):
+def test_increment_inserts_only_absent_vertices_and_appends_edges(spark):
     merged = transfer_reports.transfer_incremental_merge(spark, sf_dir())
-    inserted = written(spark, "transfer_merge", "vertices").where("identity is not null")
+    store = store_of(spark, "transfer_merge")
+    inserted = store.read(spark, "vertices").where("identity is not null")
     assert inserted.count() == merged.where("not stored").count()
-    assert inserted.join(read_table(spark, sf_dir(), "graph_vertices").select("vertex_id"), "vertex_id").count() == 0
-    assert written(spark, "transfer_merge", "identity_index").count() == inserted.count()
+    assert store.read(spark, "vertices").join(read_table(spark, sf_dir(), "graph_vertices").select("vertex_id"), "vertex_id").count() == 0
+    assert store.read(spark, "identity_index").count() == inserted.count()
+    edges = store.read(spark, "edges").select("edge_id")
+    assert edges.distinct().count() == edges.count() > 0
+    assert edges.join(read_table(spark, sf_dir(), "graph_edges"), "edge_id").count() == 0
 
 
 def test_writer_results_extend_the_identity_index(spark):

@@ -27,7 +27,7 @@ def test_rejected_transfers_load_once_mended(spark, tmp_path):
     _tables(spark, tmp_path)
     store = T.load_store(spark, str(tmp_path))
     source = read_table(spark, str(tmp_path), "transfers")
-    rejects = spark.read.parquet(store.rejects_path)
+    rejects = store.read(spark, "rejects")
     assert set(rejects.columns) == {*source.columns, "reasons", "epoch"}
     broken = rejects.where("size(reasons) = 1 and reasons[0] = 'missing:AmountSent'")
     assert broken.count() > 0
@@ -39,6 +39,8 @@ def test_rejected_transfers_load_once_mended(spark, tmp_path):
 def test_graph_names_stay_text(spark, tmp_path):
     store = GraphStore(str(tmp_path / "graph"))
     store.update_identity_index(spark.createDataFrame([("a", 1, "007", 5), ("b", 2, "8", 5)], "identity string, vertex_id long, graph_name string, batch_id long"))
+    assert store.read(spark, "identity_index") is None
+    store.commit(spark)
     assert {r.graph_name for r in store.read(spark, "identity_index").collect()} == {"007", "8"}
 
 
@@ -46,3 +48,28 @@ def test_a_default_stands_in_for_an_absent_path(spark):
     mapping = Mapping("tag", vertices=(VertexSlot("tag", "tag", schema=target_schema(target_field("kind")), props=(Prop("kind", "/kind", default="plain"),)),))
     rows = vertices_of(build_subgraphs(spark.range(1), mapping, keep=["id"]), mapping, ["id"]).collect()
     assert [r.properties["kind"] for r in rows] == ["plain"]
+
+
+def test_a_repeated_load_replaces_the_earlier_attempt_whole(spark, tmp_path):
+    entry = "identity string, vertex_id long, graph_name string, batch_id long"
+    for graph, finished in (("a", True), ("b", True), ("c", False)):
+        store = GraphStore(str(tmp_path / "graph"))
+        store.update_identity_index(spark.createDataFrame([(graph, 1, graph, 5)], entry))
+        if finished:
+            store.commit(spark)
+    later = GraphStore(store.root, epoch=1)
+    later.update_identity_index(spark.createDataFrame([("d", 2, "d", 5)], entry))
+    later.commit(spark)
+    assert {r.graph_name for r in store.read(spark, "identity_index").collect()} == {"b", "d"}
+    assert {r.graph_name for r in store.read(spark, "identity_index", before=1).collect()} == {"b"}
+
+
+def test_each_label_has_a_typed_table(spark, tmp_path):
+    _tables(spark, tmp_path)
+    store = T.load_store(spark, str(tmp_path))
+    payments = store.read_label(spark, "transaction")
+    assert dict(payments.dtypes)["AmountSent"] == "double" and dict(payments.dtypes)["graph_name"] == "string"
+    loaded = read_table(spark, sf_dir(), "transfers").join(payments.select("record_id", F.col("AmountSent").alias("amount")), "record_id")
+    assert loaded.where("amount = AmountSent").count() == loaded.count() >= payments.count() > 0
+    assert store.read_label(spark, "person").where("FirstName is null").count() == 0
+    assert "FirstName" not in store.read_label(spark, "location").columns
