@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 
 def path_parts(path: str) -> list[str]:
@@ -26,6 +27,15 @@ def select_path(path: str, base: Column | None = None) -> Column:
     return col
 
 
+def type_at(schema: DataType, path: str) -> DataType | None:
+    """The type at ``path`` in a record of type ``schema``; None where there is no such path."""
+    for part in path_parts(path):
+        if not isinstance(schema, StructType) or part not in schema.fieldNames():
+            return None
+        schema = schema[part].dataType
+    return schema
+
+
 def first_match(array: Column, predicate: Callable[[Column], Column], field: str | None = None) -> Column:
     """The first element of ``array`` that satisfies ``predicate`` (or its ``field``); null when
     none does or the array is null. Later matches are ignored."""

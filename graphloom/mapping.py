@@ -12,12 +12,15 @@ Target schemas are ordinary ``StructType`` values. Field metadata carries what S
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from graphloom.functions.paths import type_at
 
 # A property source: a column name or path ("a.b" or "/a/b"), a Column over the record, or a
 # function of the array element, or of the element and its position (for array slots).
@@ -141,56 +144,26 @@ class Mapping:
         raise KeyError(name)
 
     @staticmethod
-    def from_dict(doc: dict, schemas: dict[str, StructType]) -> "Mapping":
-        """Build a mapping from a document with the keys of a JSON transition mapping.
-
-        ``schemas`` resolves ``vertexSchemaName`` and ``edgeSchemaName`` to target schemas.
-        Sources are column names or ``/a/b`` paths; expressions must be given as Columns instead.
-        """
-
-        def props(items: list[dict]) -> tuple[Prop, ...]:
-            return tuple(
-                Prop(
-                    target=p["graphPropertyName"],
-                    source=p.get("sourcePropertyName"),
-                    default=p.get("defaultValue"),
-                    identity=not p.get("excludeFromCache", False),
-                )
-                for p in items or []
-            )
+    def from_document(text: str, source: StructType, schemas: dict[str, StructType]) -> "Mapping":
+        """Build a mapping from a JSON mapping document, as it stands.
+
+        ``schemas`` resolves ``vertexSchemaName`` and ``edgeSchemaName`` to target schemas. The document doesn't say what
+        a ``sourceRecordPath`` leads to; the ``source`` schema does: an array gives one vertex per element, a record one
+        vertex, and a path that is absent or leads to a plain value none. Properties may name fields inside nested
+        target records (``/address/country``)."""
+        doc = json.loads(text)
+
+        def props(items: list[dict] | None) -> tuple[Prop, ...]:
+            return tuple(Prop(p["graphPropertyName"], p.get("sourcePropertyName"), p.get("defaultValue"), identity=not p.get("excludeFromCache", False)) for p in items or [])
 
         vertices = []
         for v in doc["vertices"]:
-            path = v.get("sourceRecordPath")
-            schema = schemas.get(v["vertexSchemaName"])
-            kind_array = bool(v.get("array", False))
-            vertices.append(
-                VertexSlot(
-                    slot=v["vertexMappingId"],
-                    label=v.get("label") or v["vertexSchemaName"],
-                    props=props(v.get("properties")),
-                    schema=schema,
-                    required=bool(v.get("required", False)),
-                    always_create=bool(v.get("alwaysCreate", False)),
-                    array=path if (path and kind_array) else None,
-                    struct=path if (path and not kind_array) else None,
-                )
-            )
-        edges = [
-            EdgeRule(
-                label=e["label"],
-                src=e["fromVertexId"],
-                dst=e["toVertexId"],
-                props=props(e.get("properties")),
-                schema=schemas.get(e["edgeSchemaName"]),
-                required=bool(e.get("required", True)),
-            )
-            for e in doc["edges"]
-        ]
-        return Mapping(
-            name=doc.get("subject") or doc["sourceSubject"],
-            vertices=tuple(vertices),
-            edges=tuple(edges),
-            description=doc.get("description", ""),
-            version=int(doc.get("sourceSchemaVersion", 1)),
-        )
+            path = v.get("sourceRecordPath") or None
+            is_array = path is not None and isinstance(type_at(source, path), ArrayType)
+            vertices.append(VertexSlot(
+                v["vertexMappingId"], v.get("label") or v["vertexSchemaName"], props(v.get("properties")), schemas.get(v["vertexSchemaName"]),
+                required=bool(v.get("required", False)), always_create=bool(v.get("alwaysCreate", False)),
+                array=path if is_array else None, struct=None if is_array else path))
+        edges = tuple(EdgeRule(e["label"], e["fromVertexId"], e["toVertexId"], props(e.get("properties")), schemas.get(e["edgeSchemaName"]),
+                               required=bool(e.get("required", True))) for e in doc.get("edges") or [])
+        return Mapping(doc.get("subject") or doc["sourceSubject"], tuple(vertices), edges, doc.get("description", ""), int(doc.get("sourceSchemaVersion", 1)))

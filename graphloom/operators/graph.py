@@ -26,8 +26,9 @@ def filter_edges(edges: DataFrame, predicate: Column | str) -> DataFrame:
 
 
 def numeric_property(props: Column, key: str) -> Column:
-    """A text property read as a double; null when absent or not a number. Never fails the job."""
-    return F.try_element_at(props, F.lit(key)).try_cast("double")
+    """A text property read as a double; null when absent or not a finite number. Never fails the job."""
+    value = F.try_element_at(props, F.lit(key)).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)  # NaN counts as the largest number
 
 
 def out_degree(vertices: DataFrame, edges: DataFrame, labels: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ accepted and rejected branches are two complementary filters of the same rows.
 from __future__ import annotations
 
 import inspect
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from graphloom.functions.identity import content_hash
-from graphloom.functions.paths import path_parts, select_path
+from graphloom.functions.paths import path_parts, select_path, type_at
 from graphloom.functions.properties import coerce, empty_as_null
 from graphloom.mapping import EdgeRule, Mapping, Prop, VertexSlot
 
@@ -66,14 +67,28 @@ class _Scope:
 
 
 def _path_type(df: DataFrame, path: str) -> DataType:
-    dtype: DataType = df.schema
-    for part in path_parts(path):
-        if not isinstance(dtype, StructType) or part not in dtype.fieldNames():
-            raise ValueError(f"record path {path!r} does not exist in the source schema")
-        dtype = dtype[part].dataType
+    dtype = type_at(df.schema, path)
+    if dtype is None:
+        raise ValueError(f"record path {path!r} does not exist in the source schema")
     return dtype
 
 
+def _nested(schema: StructType, targets: set[str], prefix: str = "") -> Iterator[tuple[str, StructField]]:
+    """The fields that rules can fill, by path: those of a nested record one by one where a rule targets one of them."""
+    for f in schema.fields:
+        name = prefix + f.name
+        if isinstance(f.dataType, StructType) and any(t.startswith(f"{name}.") for t in targets):
+            yield from _nested(f.dataType, targets, f"{name}.")
+        else:
+            yield name, f
+
+
+def _assembled(schema: StructType, values: dict[str, Column], prefix: str = "") -> Column:
+    """The values by path, put together into the record that ``schema`` describes."""
+    return F.struct(*[(values[prefix + f.name] if prefix + f.name in values else _assembled(f.dataType, values, f"{prefix}{f.name}.")).alias(f.name)
+                      for f in schema.fields])
+
+
 def _source(scope: _Scope, rule: Prop) -> tuple[Column, DataType | None, int, str | None]:
     """The raw source value of ``rule``, its type, its source-column position and source name."""
     src = rule.source
@@ -87,22 +102,15 @@ def _source(scope: _Scope, rule: Prop) -> tuple[Column, DataType | None, int, st
         takes_pos = len(inspect.signature(src).parameters) > 1
         col = src(scope.elem, scope.pos) if takes_pos else src(scope.elem)
         return col, None, UNORDERED, None
-    if scope.elem is not None:
-        if isinstance(scope.elem_type, StructType):
-            parts = path_parts(src)
-            dtype: DataType = scope.elem_type
-            col = scope.elem
-            for p in parts:
-                if not isinstance(dtype, StructType) or p not in dtype.fieldNames():
-                    raise ValueError(f"property {rule.target!r}: element has no field {src!r}")
-                col, dtype = col.getField(p), dtype[p].dataType
-            return col, dtype, UNORDERED, src
+    if scope.elem is not None and not isinstance(scope.elem_type, StructType):
         return scope.elem, scope.elem_type, UNORDERED, src
-    if src not in scope.df.columns and path_parts(src)[0] not in scope.df.columns:
+    dtype = type_at(scope.df.schema if scope.elem is None else scope.elem_type, src)
+    if dtype is None:
         if rule.default is None:
-            raise ValueError(f"property {rule.target!r}: source column {src!r} does not exist and has no default")
+            raise ValueError(f"property {rule.target!r}: source {src!r} does not exist and has no default")
         return F.lit(None).cast("string"), StringType(), UNORDERED, src
-    dtype = _path_type(scope.df, src)
+    if scope.elem is not None:
+        return select_path(src, scope.elem), dtype, UNORDERED, src
     top = path_parts(src)[0]
     return select_path(src), dtype, scope.df.columns.index(top), src
 
@@ -114,20 +122,20 @@ def _is_time(dtype: DataType) -> bool:
 def _element(scope: _Scope, element: str, props: tuple[Prop, ...], schema: StructType, mode: str, label: str,
              with_identity: bool, pos: Column, present: Column) -> Column:
     """One element struct: typed props, field errors and identity."""
-    rules: dict[str, Prop] = {}
-    for rule in props:
-        if rule.target not in schema.fieldNames():
-            raise ValueError(f"{element}: target field {rule.target!r} is not in the target schema")
-        rules[rule.target] = rule  # rules run in order: the last one for a field wins
+    rules = {".".join(path_parts(rule.target)): rule for rule in props}  # rules run in order: the last one for a field wins
+    fields = dict(_nested(schema, set(rules)))
+    for target in rules:
+        if target not in fields:
+            raise ValueError(f"{element}: target field {target!r} is not in the target schema")
     values: dict[str, Column] = {}
     errors: list[Column] = []
     identity_fields: dict[str, Column] = {}
-    for f in schema.fields:
-        rule = rules.get(f.name)
+    for name, f in fields.items():
+        rule = rules.get(name)
         if rule is None:
             default = f.metadata.get("default")
             value = F.lit(default).try_cast(f.dataType) if default is not None else F.lit(None).cast(f.dataType)
-            values[f.name] = value
+            values[name] = value
             continue
         raw, raw_type, src_pos, src_name = _source(scope, rule)
         given = raw if rule.keep_empty else empty_as_null(raw, raw_type)
@@ -142,14 +150,14 @@ def _element(scope: _Scope, element: str, props: tuple[Prop, ...], schema: Struc
             value = F.coalesce(value, F.lit(f.metadata["default"]).try_cast(f.dataType))
         if _is_time(f.dataType):
             value = F.date_trunc("millisecond", value).cast(f.dataType)
-        values[f.name] = value
+        values[name] = value
         if rule.identity:
-            identity_fields[f.name] = value
+            identity_fields[name] = value
         raw_text = raw.cast("string")
 
-        def err(code: str, _f=f, _pos=src_pos, _src=src_name, _raw=raw_text) -> Column:
+        def err(code: str, _name=name, _pos=src_pos, _src=src_name, _raw=raw_text) -> Column:
             return F.struct(
-                F.lit(_pos).alias("src_pos"), F.lit(element).alias("element"), F.lit(_f.name).alias("field"),
+                F.lit(_pos).alias("src_pos"), F.lit(element).alias("element"), F.lit(_name).alias("field"),
                 F.lit(code).alias("code"), _raw.alias("value"), F.lit(_src).cast("string").alias("source"),
             )
 
@@ -160,14 +168,14 @@ def _element(scope: _Scope, element: str, props: tuple[Prop, ...], schema: Struc
         symbols = f.metadata.get("symbols")
         if symbols:
             errors.append(F.when(value.isNotNull() & ~value.isin(*symbols), err("enum")))
-    for f in schema.fields:
-        if f.name not in rules and not f.nullable and f.metadata.get("default") is None:
+    for name, f in fields.items():
+        if name not in rules and not f.nullable and f.metadata.get("default") is None:
             errors.append(F.struct(F.lit(UNORDERED).alias("src_pos"), F.lit(element).alias("element"),
-                                   F.lit(f.name).alias("field"), F.lit("missing").alias("code"),
+                                   F.lit(name).alias("field"), F.lit("missing").alias("code"),
                                    F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("source")))
     error_arr = F.array_compact(F.array(*errors)) if errors else F.array().cast(ArrayType(ERROR_TYPE))
     error_arr = F.when(present, error_arr).otherwise(F.array().cast(ArrayType(ERROR_TYPE)))
-    props_struct = F.struct(*[values[f.name].alias(f.name) for f in schema.fields])
+    props_struct = _assembled(schema, values)
     identity = content_hash(identity_fields, mode, label) if with_identity else F.lit(None).cast("string")
     return F.struct(
         pos.cast("int").alias("pos"),
@@ -214,6 +222,9 @@ def slot_column(df: DataFrame, slot: VertexSlot, mode: str = "plain") -> Column:
             lambda x, i: _element(_Scope(df, x, etype, i), slot.slot, props, schema, mode, slot.label,
                                   with_identity, i, F.lit(True)),
         )
+    if slot.struct is not None and slot.schema is not None and type_at(df.schema, slot.struct) is None:
+        # An absent record gives no vertex, like a null one.
+        return F.array(_element(_Scope(df), slot.slot, (), slot.schema, mode, slot.label, with_identity, F.lit(0), F.lit(False)))
     if slot.struct is not None:
         stype = _path_type(df, slot.struct)
         nested = select_path(slot.struct)

@@ -24,7 +24,7 @@ from graphloom.sources.sinks import GraphStore, dump_subgraphs
 PARTY_FIELDS = ["FirstName", "LastName", "StreetAddress", "City", "State", "Country", "PhoneNumber", "Email"]
 
 
-def _text_ok(prefix_cols: list[str]) -> str:
+def text_ok(prefix_cols: list[str]) -> str:
     return " AND ".join(f"coalesce({c}, '') <> ''" for c in prefix_cols)
 
 
@@ -33,7 +33,7 @@ def _sql_identity(fields: dict[str, str]) -> str:
     return f"sha1({parts})"
 
 
-def _sql_slots(source: str, where: str = "TRUE") -> str:
+def sql_slots(source: str, where: str = "TRUE") -> str:
     rows = []
     for side, p in T.SIDES.items():
         person = {"FirstName": f"{p}FirstName", "LastName": f"{p}LastName"}
@@ -55,11 +55,11 @@ WITH owned AS (
 ),
 judged AS (
   SELECT *, (coalesce(graph_name, '') <> '' AND coalesce(transition_name, '') = 'transfer'
-             AND {_text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL) AS ok
+             AND {text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL) AS ok
   FROM owned
 ),
 slots AS (
-{_sql_slots('judged', 'ok')}
+{sql_slots('judged', 'ok')}
 ),
 uses AS (SELECT DISTINCT record_id, batch_id, graph_name, arrived_at, label, identity FROM slots),
 firsts AS (
@@ -262,7 +262,7 @@ WITH one AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY rec
 SELECT record_id, 10 AS new_vertices, 17 AS edges,
        {_sql_identity({"FirstName": "SenderFirstName", "LastName": "SenderLastName"})} AS sender_person_identity,
        {_sql_identity({"FirstName": "ReceiverFirstName", "LastName": "ReceiverLastName"})} AS receiver_person_identity
-FROM one WHERE {_text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL
+FROM one WHERE {text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL
 """
 
 
@@ -283,8 +283,8 @@ def batch_gate(spark: SparkSession, root: str) -> DataFrame:
 
 BATCH_GATE_SQL = f"""
 SELECT t.batch_id, count(*) AS rows,
-       count(*) FILTER (WHERE NOT ({_text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL)) AS fatal_rows,
-       (count(*) FILTER (WHERE NOT ({_text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL)) = 0
+       count(*) FILTER (WHERE NOT ({text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL)) AS fatal_rows,
+       (count(*) FILTER (WHERE NOT ({text_ok(T.MAPPED_TEXT)} AND AmountSent IS NOT NULL)) = 0
         AND coalesce(any_value(b.graph_name), '') <> '') AS passed
 FROM transfers t LEFT JOIN batches b ON t.batch_id = b.batch_id
 GROUP BY t.batch_id
@@ -345,11 +345,11 @@ PARTY_PERSON_VERTICES_SQL = f"""
 WITH one AS (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id) = 1)
 SELECT record_id, 'sender_name' AS slot, SenderFirstName AS FirstName, SenderLastName AS LastName,
        {_sql_identity({"FirstName": "SenderFirstName", "LastName": "SenderLastName"})} AS identity
-FROM one WHERE {_text_ok(["SenderFirstName", "SenderLastName"])}
+FROM one WHERE {text_ok(["SenderFirstName", "SenderLastName"])}
 UNION ALL
 SELECT record_id, 'receiver_name', ReceiverFirstName, ReceiverLastName,
        {_sql_identity({"FirstName": "ReceiverFirstName", "LastName": "ReceiverLastName"})}
-FROM one WHERE {_text_ok(["ReceiverFirstName", "ReceiverLastName"])}
+FROM one WHERE {text_ok(["ReceiverFirstName", "ReceiverLastName"])}
 """
 
 

@@ -7,7 +7,7 @@ import os
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 TABLES = ["batches", "transfers", "interactions", "employers", "people", "user_profiles", "identifications",
-          "graph_vertices", "graph_edges", "identity_index"]
+          "graph_vertices", "graph_edges", "identity_index", "declared_payments"]
 
 
 def sf_dir(scale: str = "sf0.001") -> str:
