@@ -99,7 +99,10 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_documents: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(ids, pa.int64())], ["a", "b", "doc"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(keys, "a long, b long, doc long")
-    return rows.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("doc").alias("keeper")).where(F.col("n") >= min_documents)
+    # Rows that repeat an id are one document; those without an id are documents of their own.
+    held = rows.groupBy("a", "b", "doc").agg(F.count("*").alias("rows"))
+    documents = F.sum(F.when(F.col("doc") == NO_ID, F.col("rows")).otherwise(1))
+    return held.groupBy("a", "b").agg(documents.alias("n"), F.max("doc").alias("keeper")).where(F.col("n") >= min_documents)
 
 
 def build_index(repeated: DataFrame, shards: int) -> DataFrame:
@@ -121,7 +124,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     """``docs`` with every repeated line dropped except in the document with the largest id that holds it.
 
     Only keys of at least ``min_chars`` characters found in at least ``min_documents`` documents count
-    as repeated. A null or empty text is one empty line and comes back empty; a document whose lines
+    as repeated. Rows that repeat an id are one document. A null or empty text is one empty line and comes back empty; a document whose lines
     all go stays, with an empty text. A null id counts as the smallest. All other columns stay as they are;
     ``counts`` adds ``n_lines`` and ``n_dropped``, in place of columns of these names.
     """

@@ -109,7 +109,7 @@ def build_manifest(rows: DataFrame, arity: int = ARITY) -> DataFrame:
     tops = stored(tops.select(F.lit("").alias("tree"), F.col("_source").alias("place"), F.col("_sources").alias("nodes"), "digest", "_tree", F.col("level").alias("_level")), "source_roots")
     upper, root = merkle_trees(tops, arity)
     whole = root.withColumn("proof", F.array().cast(PROOF))
-    tops = _proofs(tops, upper, whole, arity).crossJoin(F.broadcast(root.select(F.col("digest").alias("root"))))  # one row
+    tops = _proofs(tops, upper, whole, arity).join(root.select("tree", F.col("digest").alias("root")), "tree")
     tops = stored(tops.select(F.col("_tree").alias("tree"), F.col("_level").alias("level"), "proof", F.col("digest").alias("subroot"), "root"), "source_proofs")
     return (_proofs(leaves, levels, tops, arity).join(tops.select("tree", "subroot", "root"), "tree")
             .withColumnRenamed("digest", "leaf").drop("tree", "place", "nodes"))

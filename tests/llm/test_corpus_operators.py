@@ -79,6 +79,15 @@ def test_repeated_lines_go_but_from_the_last_document(docs, no_docs, index_bytes
     assert line_dedup.drop_repeated_lines(no_docs).columns == no_docs.columns
 
 
+def test_rows_of_one_id_are_one_document(spark):
+    line = "A line made up for the test that is long enough to count"
+    rows = spark.createDataFrame([(1, line)] * 4 + [(2, line)], "doc_id long, text string")
+    assert all(r.text == line for r in line_dedup.drop_repeated_lines(rows, min_documents=5).collect())
+    assert sorted(r.text for r in line_dedup.drop_repeated_lines(rows, min_documents=2).collect()) == [""] * 4 + [line]
+    nameless = spark.createDataFrame([(None, line)] * 4 + [(2, line)], "doc_id long, text string")
+    assert sorted(r.text for r in line_dedup.drop_repeated_lines(nameless, min_documents=5).collect()) == [""] * 4 + [line]
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     a, b = np.random.default_rng(1).integers(0, 1 << 40, (2, 5000)).astype(np.uint64)
     a[:100] = 7
