@@ -19,8 +19,11 @@ from graphloom.llm.tables import stored, table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own per row, as ids can be missing or repeated. It is written
-    out, so that every later read sees the same numbers."""
+    """The documents with a number of their own per row as ``_row``. That is their id, unless an id is missing or
+    repeated: then the rows are numbered and written out, so that every later read sees the same numbers."""
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    if dict(docs.dtypes)["doc_id"] == "bigint" and ids.where("rows > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
 
 
@@ -29,9 +32,9 @@ def _by_row(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", F.col("_row"))
 
 
-def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered rows whose number is among the ``kept`` ids."""
-    return rows.join(stored(kept.select(F.col("doc_id").alias("_row")), "kept_documents"), "_row", "left_semi").select([c for c in rows.columns if c != "_row"])
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered rows but for those whose number is in ``rejected``. Few are, so the texts rarely need a shuffle."""
+    return rows.join(stored(rejected.select("_row"), "rejected_documents"), "_row", "left_anti").select([c for c in rows.columns if c != "_row"])
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +43,8 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _numbered(docs)
-    return _only(rows, identify_languages(_by_row(rows), model).where(F.col("lang_pred") != UNDETERMINED))
+    found = identify_languages(_by_row(rows), model)
+    return _without(rows, found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_row")))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,14 +57,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keep one row of each group of near copies, that with the smallest id. Rows without an id come last."""
     rows = _numbered(docs)
     found = similar_documents(_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("doc_id"))
-    return _only(rows, first)
+    found = stored(found, "near_copies_found")
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
+    return _without(rows, found.join(first, "_row", "left_anti"))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
     rows = _numbered(docs)
-    return _only(rows, find_contamination(_by_row(rows), table(spark, folder, "benchmark")).where(F.size("spans") == 0))
+    found = find_contamination(_by_row(rows), table(spark, folder, "benchmark"))
+    return _without(rows, found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_row")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
