@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from helpers import sf_dir
 from graphloom.plans import transfer as T
-from graphloom.sources.feeds import read_table
+from graphloom.plans.transfer_reloads import replay_rejects
+from graphloom.sources.feeds import read_table, with_delivery
 from graphloom.sources.sinks import GraphStore
-from graphloom.streaming.transfers import ingest_epoch
+from graphloom.streaming.transfers import ingest_epoch, read_epoch_metrics, read_ingest_summary
 
 
 def _counts(spark, store):
@@ -39,24 +40,30 @@ def test_rerun_adds_nothing_and_edges_have_both_ends(spark):
     assert v.join(stored, "vertex_id").count() == 0  # new ids never collide with stored ones
 
 
-def test_two_increments_equal_one_load(spark):
+def test_split_batches_and_a_retry_equal_one_load(spark, tmp_path):
     root = sf_dir("sf0.001")
-    rows = read_table(spark, root, "transfers")
-    batches = read_table(spark, root, "batches")
+    rows = with_delivery(read_table(spark, root, "transfers"), read_table(spark, root, "batches"))
     index = read_table(spark, root, "identity_index")
-    order = [r.batch_id for r in rows.select("batch_id").distinct().join(batches, "batch_id", "left")
-             .orderBy(F.col("arrived_at").asc_nulls_last(), "batch_id").collect()]
-    early, late = order[: len(order) // 2], order[len(order) // 2:]
-
-    once = GraphStore(tempfile.mkdtemp(prefix="once-"))
-    ingest_epoch(spark, rows, 0, batches, index, once.root)
-    twice = GraphStore(tempfile.mkdtemp(prefix="twice-"))
-    ingest_epoch(spark, rows.where(F.col("batch_id").isin(early)), 0, batches, index, twice.root)
-    ingest_epoch(spark, rows.where(F.col("batch_id").isin(late)), 1, batches, index, twice.root)
-
-    a, b = _counts(spark, once), _counts(spark, twice)
-    assert a["vertices"] == b["vertices"] and a["edges"] == b["edges"] and a["index"] == b["index"]
-    cols = ["record_id", "status", "new_vertices", "reused_vertices", "edges"]
-    sa = sorted(tuple(r) for r in spark.read.parquet(f"{once.root}/summary_table").select(*cols).collect())
-    sb = sorted(tuple(r) for r in spark.read.parquet(f"{twice.root}/summary_table").select(*cols).collect())
-    assert sa == sb
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    ingest_epoch(spark, rows, 0, index, once)
+    # Every delivered batch is split between the two micro-batches, later records first.
+    ingest_epoch(spark, rows.where("record_id % 2 = 1"), 0, index, twice)
+    for _ in range(2):
+        ingest_epoch(spark, rows.where("record_id % 2 = 0"), 1, index, twice)
+    assert _counts(spark, GraphStore(once)) == _counts(spark, GraphStore(twice))
+    a, b = (sorted(map(tuple, read_ingest_summary(spark, x).collect())) for x in (once, twice))
+    assert a == b
+    per_batch = read_epoch_metrics(spark, twice).orderBy("micro_batch").collect()
+    assert [r.micro_batch for r in per_batch] == [0, 1] and sum(r.records for r in per_batch) == len(a)
+    assert sum(r.new_vertices for r in per_batch) == sum(r[2] for r in a) and sum(r.edges for r in per_batch) == sum(r[4] for r in a)
+
+
+def test_a_second_replay_adds_nothing(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    index, batches = read_table(spark, root, "identity_index"), read_table(spark, root, "batches").withColumn("transition_name", F.lit("transfer"))
+    store = GraphStore(str(tmp_path / "graph"))
+    rejected = T.transfer_records(spark, root).where("record_id < 300")
+    T.load_transfers(spark, rejected.withColumn("transition_name", F.when(F.col("record_id") % 3 > 0, F.col("transition_name"))), index, store)
+    assert replay_rejects(spark, store, batches, index).where("status = 'loaded'").count() > 50
+    held = _counts(spark, store)
+    assert replay_rejects(spark, store, batches, index) is None and _counts(spark, store) == held
