@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphloom.llm.tables import stored, table
+from graphloom.llm.tables import few_rows, stored, table
 from graphloom.llm.text import mixed
 
 MIN_CHARS, MIN_DOCUMENTS = 40, 5
@@ -89,7 +89,7 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_documents: int) -> DataF
     """Both halves of each key found in at least ``min_documents`` documents, their number and the largest id."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             ids, found = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 hashes = np.unique(line_keys(_lines(text), min_chars)[1].view(np.int64), axis=0)
@@ -156,7 +156,7 @@ def _without(docs: DataFrame, index: DataFrame, shards: int, min_chars: int, cou
         kinds = (np.uint64, np.int64, np.uint64, np.uint32, np.int64)
         arrays = {r[0]: [np.frombuffer(x, kind) for x, kind in zip(r[1:], kinds)] for r in shared.value}
         hashes = {shard: PerfectHash(x[0], x[1]) for shard, x in arrays.items()}
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [_lines(t) for t in batch.column(text_at).to_pylist()]
             found = [line_keys(lines, min_chars) for lines in texts]
             rows = np.repeat(np.arange(len(texts)), [len(at) for at, _ in found])
