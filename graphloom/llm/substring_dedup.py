@@ -1,11 +1,11 @@
-"""Removing byte strings that an earlier document already holds, by a depth-limited radix sort of suffixes.
-
-Only the first 50 bytes of a suffix matter, and suffixes that agree on them are the repeated strings. The
-first pass sorts every 50-byte window by one digit, its anchor: the 16-byte run in it with the smallest hash.
-Neighbouring windows share their anchor, so a pass costs one row for about 18 windows. Anchors found in one
-document only drop out. The next pass sorts the windows that are left by all their bytes, in the order of
-their documents: whatever is not the first of its group is a repeat. Before that pass, each task sets aside
-what an earlier document of its own batch holds, so a large group of copies sends few rows to its anchors.
+"""Removing byte strings that an earlier document already holds, in two passes over the 50-byte windows of all texts.
+
+Both passes group windows by 64-bit hashes; no suffix is ordered by its bytes. The first groups them by their
+anchor: the 16-byte run in a window with the smallest hash. Neighbouring windows share their anchor, so a pass
+costs one row for about 18 windows. Anchors found in one document only drop out. The second groups the windows
+that are left by a hash of all their bytes, in the order of their documents: whatever is not the first of its
+group is a repeat. Before that pass, each task sets aside what an earlier document of its own batch holds, so a
+large group of copies sends few rows to its anchors.
 """
 
 from __future__ import annotations
