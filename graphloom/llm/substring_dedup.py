@@ -1,11 +1,12 @@
-"""Removing byte strings that an earlier document already holds, in two passes over the 50-byte windows of all texts.
-
-Both passes group windows by 64-bit hashes; no suffix is ordered by its bytes. The first groups them by their
-anchor: the 16-byte run in a window with the smallest hash. Neighbouring windows share their anchor, so a pass
-costs one row for about 18 windows. Anchors found in one document only drop out. The second groups the windows
-that are left by a hash of all their bytes, in the order of their documents: whatever is not the first of its
-group is a repeat. Before that pass, each task sets aside what an earlier document of its own batch holds, so a
-large group of copies sends few rows to its anchors.
+"""Removing byte strings that an earlier document already holds, by a radix sort of all 50-byte windows.
+
+The sort goes no deeper than a window and drops what is alone after each pass:
+
+1. The first digit is a window's anchor: the 16-byte run in it with the smallest hash. Neighbouring windows share
+   their anchor, so this pass costs one row for about 18 windows. Anchors of one document drop out. A run of windows
+   that an earlier document holds as a whole is a repeat and needs no further pass; most repeats end here.
+2. The runs that are left, one for each different text, send their bytes to their anchor. There the windows are
+   ordered by eight bytes after another. What is still together after the fiftieth byte is equal.
 """
 
 from __future__ import annotations
@@ -14,15 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphloom.llm.tables import per_batch, stored, table
+from graphloom.llm.tables import few_rows, per_batch, stored, table
 from graphloom.llm.text import SLICE, mixed, slices, span_hashes
 
 LENGTH, DIGIT = 50, 16
-#: Repeated anchors are marked in a bitmap of this many bits, whatever their number. One marked by chance costs time only.
-MARK_BITS = 27
 _PLACE = np.uint64((1 << 20) - 1)
 #: Stands for windows that cross from one row to the next.
 _ACROSS = np.uint64((1 << 64) - 1)
@@ -40,11 +39,17 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]
                 yield part, np.array([0, len(part)]), row, at
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, the first byte weighing most."""
+    out = np.empty(max(0, len(data) - 7), np.uint64)
+    for k in range(min(8, len(out))):
+        out[k::8] = np.frombuffer(data[k : k + (len(data) - k) // 8 * 8].tobytes(), ">u8")
+    return out
+
+
 def _run_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the 16 bytes from each position on."""
-    halves = np.empty(len(data) - DIGIT // 2 + 1, "<u8")
-    for k in range(min(8, len(halves))):
-        halves[k::8] = np.frombuffer(data[k : k + (len(data) - k) // 8 * 8].tobytes(), "<u8")
+    halves = _eights(data)
     return mixed(halves[: -DIGIT // 2] * np.uint64(0x9E3779B97F4A7C15) ^ mixed(halves[DIGIT // 2 :]))
 
 
@@ -78,93 +83,118 @@ def held_earlier(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return held
 
 
-def _marks(docs: DataFrame) -> np.ndarray:
-    """The bitmap of the anchors that two or more documents hold."""
-
-    def found(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, parts = batch.column(0).to_numpy(), [(a[0], a[1] + row) for data, offsets, row, _ in _blocks(batch.column(1)) for a in [anchors(data, offsets)]]
-        h, rows = (np.concatenate(x) for x in zip(*parts)) if parts else (np.empty(0, np.uint64), np.empty(0, np.int64))
-        return pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(ids[rows])], ["anchor", "doc"])
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = np.unique(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-            words, first = np.unique(slots >> 6, return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bitwise_or.reduceat(np.uint64(1) << (slots & 63).astype(np.uint64), first).view(np.int64))], ["word", "bits"])
+def equal_windows(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each 50-byte window, the first window of its group with the same bytes, which may be itself.
 
-    repeated = per_batch(docs, found, "anchor long, doc long").groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("anchor")
-    words = stored(repeated.mapInArrow(mark, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")), "repeated_anchors").toArrow()
-    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
-    marks[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return marks
+    Each pass orders the windows within their groups by their next eight bytes and splits the groups where
+    these differ. Windows that are then alone take no part in later passes."""
+    first, left, eights = np.arange(len(start)), np.arange(len(start)), _eights(data)
+    for depth in (*range(0, LENGTH - 7, 8), LENGTH - 8):
+        digit = eights[start[left] + depth]
+        order = np.lexsort((digit, group))
+        left, digit, group = left[order], digit[order], group[order]
+        new = np.ones(len(left), bool)
+        new[1:] = (digit[1:] != digit[:-1]) | (group[1:] != group[:-1])
+        group = np.cumsum(new) - 1
+        together = np.bincount(group)[group] > 1
+        left, group, new = left[together], group[together], new[together]
+    first[left] = left[new][np.cumsum(new) - 1]
+    return first
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc`` with ``start`` and ``stop`` of byte strings that also start in a document with a smaller id;
-    neighbouring ones are joined as far as they share an anchor."""
-    shared = docs.sparkSession.sparkContext.broadcast(_marks(docs))
+def _runs(docs: DataFrame) -> DataFrame:
+    """Runs of windows with one anchor: ``anchor``, a hash of the whole ``run``, ``doc``, ``at`` and ``size``. Those
+    that an earlier document of the same batch holds are joined to longer ones and have no ``run``."""
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = shared.value
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), []
+            ids, parts = batch.column(0).to_numpy(), []
             for data, offsets, first, begin in _blocks(batch.column(1)):
                 h, row, start, stop = anchors(data, offsets)
-                slot = h >> np.uint64(64 - MARK_BITS)
-                marked = (marks[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                h, row, start, stop = h[marked], row[marked], start[marked], stop[marked]
-                found.append((data, h, ids[row + first], start, stop, begin - offsets[row], span_hashes(data, start, stop, fold=False)))
-            if not found:
+                parts.append((h, span_hashes(data, start, stop, fold=False), ids[row + first], start + begin - offsets[row], stop - start))
+            if not parts:
                 continue
-            held = held_earlier(np.concatenate([f[-1] for f in found]), np.concatenate([f[2] for f in found]))
-            for (data, h, doc, start, stop, shift, _), known in zip(found, np.split(held, np.cumsum([len(f[1]) for f in found])[:-1])):
-                yield pieces(data, h[~known], doc[~known], start[~known], stop[~known], shift[~known])
-                if known.any():
-                    doc, start, stop, shift = doc[known], start[known], stop[known], shift[known]
-                    new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (shift[1:] != shift[:-1]) | (start[1:] > stop[:-1]), [True])))
-                    a, b = new[:-1], new[1:] - 1
-                    yield pieces(data[:0], mixed(doc[a].view(np.uint64)), doc[a], start[a], stop[b], shift[a])
-
-    def pieces(data: np.ndarray, h: np.ndarray, doc: np.ndarray, start: np.ndarray, stop: np.ndarray, shift: np.ndarray) -> pa.RecordBatch:
-        """Rows with their bytes, or without any if ``data`` is empty: these are known to be repeats."""
-        size = stop - start if len(data) else np.zeros(len(h), np.int64)
+            h, run, doc, at, size = (np.concatenate(x) for x in zip(*parts))
+            held = held_earlier(run, doc)
+            yield rows(h[~held], run[~held], doc[~held], at[~held], size[~held])
+            doc, at, stop = doc[held], at[held], (at + size)[held]
+            edge = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (at[1:] < at[:-1]) | (at[1:] > stop[:-1]), [True])))
+            if len(doc):
+                a, b = edge[:-1], edge[1:] - 1
+                yield rows(mixed(doc[a].view(np.uint64)), None, doc[a], at[a], stop[b] - at[a])
+
+    def rows(h: np.ndarray, run: np.ndarray | None, doc: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+        runs = pa.nulls(len(h), pa.int64()) if run is None else pa.array(run.view(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), runs, pa.array(doc), pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32))], ["anchor", "run", "doc", "at", "size"])
+
+    return docs.mapInArrow(found, "anchor long, run long, doc long, at int, size int")
+
+
+def _first_pass(docs: DataFrame) -> DataFrame:
+    """Per document, the runs that an earlier one holds as a whole (``held``) and those that share no more than
+    their anchor with another document's (``unsettled``)."""
+    anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
+    runs = _runs(docs).repartition("anchor").sortWithinPartitions("anchor", "run")
+    differ = (F.min("run").over(anchor) != F.max("run").over(anchor)) & (F.min("doc").over(anchor) != F.max("doc").over(anchor))
+    judged = runs.select("*", (F.col("run").isNull() | (F.min("doc").over(run) < F.col("doc"))).alias("whole"), differ.alias("differ")).where("whole or differ")
+    return judged.groupBy("doc").agg(
+        F.collect_list(F.when(F.col("whole"), F.struct("at", "size"))).alias("held"),
+        F.collect_list(F.when(~F.col("whole"), F.struct("anchor", "at", "size"))).alias("unsettled"),
+    )
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each unsettled run, from rows of ``doc``, ``text`` and ``unsettled``."""
+    for batch in few_rows(batches):
+        texts, lists = batch.column(1).cast(pa.large_binary()), batch.column(2)
+        begin = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :]
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        anchor, at, size = lists.flatten().flatten()
+        start, size = begin[row] + at.to_numpy(), size.to_numpy().astype(np.int64)
         edges = np.concatenate(([0], np.cumsum(size)))
-        own = data[np.arange(edges[-1]) + np.repeat(start - edges[:-1], size)]
-        texts = pa.Array.from_buffers(pa.binary(), len(h), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
-        return pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(doc), pa.array(start + shift), pa.array(stop + shift), texts], ["anchor", "doc", "at", "upto", "piece"])
+        own = np.frombuffer(texts.buffers()[2], np.uint8)[np.arange(edges[-1]) + np.repeat(start - edges[:-1], size)]
+        pieces = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
+        yield pa.RecordBatch.from_arrays([anchor, batch.column(0).take(pa.array(row)), at, pieces], ["anchor", "doc", "at", "piece"])
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that an earlier document holds, neighbouring ones joined. Pieces come by anchor, then document;
+    of an anchor that goes on in the next batch, its different windows are carried along."""
+    last, carried, holders = None, np.empty(0, np.uint8), np.empty(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchor, doc, at = (batch.column(k).to_numpy() for k in range(3))
+        if anchor[0] != last:
+            carried, holders = carried[:0], holders[:0]
+        pieces, n = batch.column(3), len(holders)
+        edges = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset :][: len(anchor) + 1].astype(np.int64)
+        data, count = np.concatenate((carried, np.frombuffer(pieces.buffers()[2], np.uint8)[edges[0] : edges[-1]])), np.diff(edges) - LENGTH + 1
+        row = np.repeat(np.arange(len(anchor)), count)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        start = np.concatenate((np.arange(n) * LENGTH, len(carried) + edges[row] - edges[0] + nth))
+        group = np.concatenate((np.zeros(n, np.int64), np.concatenate(([0], np.cumsum(anchor[1:] != anchor[:-1])))[row]))
+        owner = np.concatenate((holders, doc[row]))
+        first = equal_windows(data, start, group)
+        gone = np.flatnonzero(owner[first] < owner) - n
+        kept = np.flatnonzero((group == group[-1]) & (first == np.arange(len(first))))
+        last, carried, holders = anchor[-1], data[start[kept][:, None] + np.arange(LENGTH)].ravel(), owner[kept]
+        if len(gone):
+            edge = np.flatnonzero(np.concatenate(([True], (np.diff(gone) != 1) | (np.diff(row[gone]) != 0), [True])))
+            a, b = gone[edge[:-1]], gone[edge[1:] - 1]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[row[a]]), pa.array((at[row[a]] + nth[a]).astype(np.int32)), pa.array((nth[b] - nth[a] + LENGTH).astype(np.int32))], ["doc", "at", "size"])
 
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen, holder = None, np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            anchor, doc, at, upto = (batch.column(k).to_numpy() for k in range(4))
-            if not len(anchor):
-                continue
-            edges = np.frombuffer(batch.column(4).buffers()[1], np.int32)[batch.column(4).offset :][: len(anchor) + 1].astype(np.int64)
-            data, count = np.frombuffer(batch.column(4).buffers()[2], np.uint8), np.maximum(np.diff(edges) - LENGTH + 1, 0)
-            known = count == 0
-            if known.any():
-                yield pa.RecordBatch.from_arrays([pa.array(doc[known]), pa.array(at[known]), pa.array(upto[known])], ["doc", "start", "stop"])
-            row = np.repeat(np.arange(len(anchor)), count)
-            nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            start = edges[row] + nth
-            keys, owner = span_hashes(data, start, start + LENGTH, fold=False), doc[row]
-            if anchor[0] != last:
-                seen, holder = seen[:0], holder[:0]
-            found, first, group = np.unique(np.concatenate((seen, keys)), return_index=True, return_inverse=True)
-            earliest = np.concatenate((holder, owner))[first]
-            gone = np.flatnonzero(earliest[group[len(seen) :]] < owner)
-            still = np.zeros(len(found), bool)
-            still[group[len(seen) :][anchor[row] == anchor[-1]]] = True
-            if anchor[-1] == last:
-                still[group[: len(seen)]] = True
-            last, seen, holder = anchor[-1], found[still], earliest[still]
-            if len(gone):
-                new = np.flatnonzero(np.concatenate(([True], (np.diff(gone) != 1) | (np.diff(row[gone]) != 0), [True])))
-                a, b = gone[new[:-1]], gone[new[1:] - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(doc[row[a]]), pa.array(at[row[a]] + nth[a]), pa.array(at[row[a]] + nth[b] + LENGTH)], ["doc", "start", "stop"])
-
-    rows = docs.mapInArrow(windows, "anchor long, doc long, at long, upto long, piece binary")
-    return rows.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(repeats, "doc long, start long, stop long")
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Per ``doc``, the ``spans`` (``at``, ``size``) of its bytes that lie in strings which also start in a document with a
+    smaller id. Spans may overlap."""
+    first = stored(_first_pass(docs), "repeated_runs")
+    pieces = docs.join(first.where("size(unsettled) > 0").select("doc", "unsettled"), "doc").select("doc", "text", "unsettled")
+    pieces = pieces.mapInArrow(_pieces, "anchor long, doc long, at int, piece binary")
+    settled = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_settled, "doc long, at int, size int")
+    settled = settled.groupBy("doc").agg(F.collect_list(F.struct("at", "size")).alias("spans"))
+    both = settled.unionByName(first.where("size(held) > 0").select("doc", F.col("held").alias("spans")))
+    return both.groupBy("doc").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -177,18 +207,19 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(ids.alias("doc"), "text")
-    spans = stored(repeated_spans(texts).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")), "repeated_strings")
+    spans = stored(repeated_spans(texts), "repeated_strings")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
         for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             data, kept, runs, end, n_removed = (text or "").encode(), [], 0, -1, 0
             for span in spans or ():
-                if span["start"] > end:
-                    kept.append(data[max(end, 0) : span["start"]])
+                start, stop = span["at"], span["at"] + span["size"]
+                if start > end:
+                    kept.append(data[max(end, 0) : start])
                     runs += 1
-                n_removed += max(0, span["stop"] - max(end, span["start"]))
-                end = max(end, span["stop"])
+                n_removed += max(0, stop - max(end, start))
+                end = max(end, stop)
             kept.append(data[max(end, 0) :])
             out.append((len(data), n_removed, runs, b"".join(kept)))
         return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])

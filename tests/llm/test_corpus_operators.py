@@ -121,21 +121,44 @@ def test_near_copies_of_one_prefix_are_linked_through_each_other(spark, monkeypa
     assert {r.doc_id: r.component_id for r in found} == {k: k - k % 3 for k in range(180)}
 
 
+def _check_repeated_strings(rows, texts):
+    rows, seen = {r.doc_id: r for r in rows}, set()
+    for i, t in texts.items():
+        data, gone = (t or "").encode(), np.zeros(len((t or "").encode()), bool)
+        windows = [data[k : k + 50] for k in range(len(data) - 49)]
+        for k, window in enumerate(windows):
+            if window in seen:
+                gone[k : k + 50] = True
+        seen.update(windows)
+        assert (rows[i].n_bytes, rows[i].n_removed) == (len(data), gone.sum())
+        assert rows[i].n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
+        assert bytes(rows[i].kept) == bytes(np.frombuffer(data, np.uint8)[~gone])
+
+
 def test_repeated_strings_equal_all_windows(docs, no_docs):
-    rows, seen = {r.doc_id: r for r in substring_dedup.drop_repeated_strings(docs).collect()}, set()
-    for i, t in TEXTS.items():
-        data, gone = (t or "").encode(), set()
-        windows = {data[k : k + 50]: None for k in range(len(data) - 49)}
-        for k in range(len(data) - 49):
-            if data[k : k + 50] in seen:
-                gone |= set(range(k, k + 50))
-        seen |= set(windows)
-        assert (rows[i].n_bytes, rows[i].n_removed) == (len(data), len(gone))
-        assert rows[i].n_spans == sum(k - 1 not in gone for k in gone)
-        assert bytes(rows[i].kept) == bytes(x for k, x in enumerate(data) if k not in gone)
+    _check_repeated_strings(substring_dedup.drop_repeated_strings(docs).collect(), TEXTS)
     assert substring_dedup.drop_repeated_strings(no_docs).count() == 0
 
 
+def test_repeated_strings_in_long_texts_and_around_common_phrases(spark):
+    draw = random.Random(7)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    long, phrase = letters(600_000), "a phrase of thirty-six bytes or so.."
+    texts = {0: long, 1: letters(1000) + long[262_100:262_300] + letters(90), 2: long[1:300_000] + letters(70)}
+    # Neighbours of the phrase come from few letters, so it often repeats with some of them, on either side.
+    texts |= {k: "".join(draw.choices("xy", k=18)) + phrase + "".join(draw.choices("xy", k=18)) for k in range(3, 900)}
+    rows = list(texts.items())
+    found = substring_dedup.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    _check_repeated_strings(found, texts)
+
+
+def test_equal_windows_are_told_apart_by_every_byte():
+    data = np.frombuffer(b"".join(bytes([7] * 50) if k % 3 else bytes(7 + (k == n * 3) for n in range(50)) for k in range(150)), np.uint8)
+    start, group = np.arange(150) * 50, np.arange(150) // 75
+    first, seen = substring_dedup.equal_windows(data, start, group), {}
+    assert first.tolist() == [seen.setdefault((g, data[s : s + 50].tobytes()), k) for k, (s, g) in enumerate(zip(start, group))]
+
+
 def test_passages_of_fifty_words_are_found(docs, no_docs):
     found = {(r.doc_id, r.source_id) for r in passages.near_duplicate_passages(docs).collect()}
     assert {(k + 12, k) for k in range(12)} | {(29, 0), (29, 1)} <= found
