@@ -1,5 +1,7 @@
 """Loads read their present input, and what they set aside can be loaded again."""
 
+from pathlib import Path
+
 from helpers import sf_dir
 from pyspark.sql import functions as F
 
@@ -73,3 +75,13 @@ def test_each_label_has_a_typed_table(spark, tmp_path):
     assert loaded.where("amount = AmountSent").count() == loaded.count() >= payments.count() > 0
     assert store.read_label(spark, "person").where("FirstName is null").count() == 0
     assert "FirstName" not in store.read_label(spark, "location").columns
+
+
+def test_a_load_takes_little_room(spark, tmp_path):
+    """Receipts are compressed, and so are the rows kept between steps."""
+    kept = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(kept.rglob("*"))
+    store = T.load_store(spark, sf_dir("sf0.01"))
+    new = [p for p in set(kept.rglob("*")) - before if p.is_file()]
+    assert sum(p.stat().st_size for p in new) < 1000 * store.read(spark, "summary").where("counted is null").count()
+    assert {"".join(p.suffixes[-2:]) for p in new if "receipts" in str(p) and p.name.startswith("part-")} == {".json.gz"}
