@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.mapping import Mapping
@@ -24,3 +24,8 @@ def subgraph_documents(sub: DataFrame, mapping: Mapping, keep: tuple[str, ...] =
         e["label"].alias("label"), e["src_slot"].alias("from"), e["src_pos"].alias("from_pos"), e["dst_slot"].alias("to"), e["dst_pos"].alias("to_pos")))
     return sub.where("_accepted").select(
         *keep, F.concat(*[vertex(s.slot, s.label, slot_fields(sub, s.slot)) for s in mapping.vertices]).alias("newVertices"), edges.alias("edges"))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents written as JSON lines, by record."""
+    return spark.read.schema(f"record_id long, {DOCUMENT}").json(path)

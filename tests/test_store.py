@@ -2,15 +2,17 @@
 
 from pathlib import Path
 
+import pytest
 from helpers import sf_dir
 from pyspark.sql import functions as F
 
 from graphloom.mapping import Mapping, Prop, VertexSlot, target_field, target_schema
 from graphloom.operators.subgraph import build_subgraphs, vertices_of
 from graphloom.plans import transfer as T
-from graphloom.plans.transfer_reports import transfer_graph_load
+from graphloom.plans.transfer_reports import transfer_graph_load, transfer_subgraph_dump
 from graphloom.sources.feeds import owned_records, read_table
 from graphloom.sources.sinks import GraphStore
+from graphloom.streaming.transfers import transfer_stream_dump
 
 
 def _tables(spark, folder):
@@ -85,3 +87,13 @@ def test_a_load_takes_little_room(spark, tmp_path):
     new = [p for p in set(kept.rglob("*")) - before if p.is_file()]
     assert sum(p.stat().st_size for p in new) < 1000 * store.read(spark, "summary").where("counted is null").count()
     assert {"".join(p.suffixes[-2:]) for p in new if "receipts" in str(p) and p.name.startswith("part-")} == {".json.gz"}
+
+
+@pytest.mark.parametrize("dump", [transfer_subgraph_dump, transfer_stream_dump])
+def test_dumped_documents_are_compressed(spark, dump):
+    kept = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(kept.rglob("*"))
+    documents = dump(spark, sf_dir("sf0.001")).count()
+    written = [p for p in set(kept.rglob("documents/part-*")) - before if p.stat().st_size]
+    assert {"".join(p.suffixes[-2:]) for p in written} == {".json.gz"}
+    assert sum(p.stat().st_size for p in written) < 1000 * documents
