@@ -6,17 +6,17 @@ jobs state the same results in plain SQL over those tables; the test suite compa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.identity import plain_identity
 from graphloom.functions.ids import element_id
 from graphloom.functions.properties import default_from_attributes, dropped_micros, normalize_timestamp
 from graphloom.operators.identity import lookup_split_hot, resolve_existing
-from graphloom.operators.subgraph import count_edges, count_vertices, typed_vertices
+from graphloom.operators.subgraph import typed_vertices
 from graphloom.operators.validate import gate_batches, route_gated
 from graphloom.plans import transfer as T
-from graphloom.plans.documents import subgraph_documents
+from graphloom.plans.documents import read_documents, subgraph_documents
 from graphloom.sources.feeds import BATCH_COLUMNS, blank, owned_records, read_table, with_batch_context
 from graphloom.session import job_dir, stored
 from graphloom.sources.sinks import GraphStore, dump_subgraphs
@@ -244,18 +244,16 @@ FROM judged WHERE NOT ok
 
 def transfer_subgraph_dump(spark: SparkSession, root: str) -> DataFrame:
     """Dry run: every good record's subgraph as one JSON document; no identity lookup, no writes
-    to a graph. Returns one summary row per document."""
+    to a graph. Returns one summary row per document, read from what was written."""
     sub = T.transfer_subgraphs(T.any_copy_transfers(spark, root), with_batches=False)
-    sub = sub.checkpoint(eager=True)
-    dump_subgraphs(subgraph_documents(sub, T.TRANSFER), f"{job_dir(spark, 'transfer_subgraph_dump')}/documents")
-    return dump_summary(sub)
+    folder = f"{job_dir(spark, 'transfer_subgraph_dump')}/documents"
+    dump_subgraphs(subgraph_documents(sub, T.TRANSFER), folder)
 
+    def person(side: str) -> Column:
+        return F.filter("newVertices", lambda v: v["slot"] == f"{side}_name")[0]["identity"].alias(f"{side}_person_identity")
 
-def dump_summary(sub: DataFrame) -> DataFrame:
-    return sub.where("_accepted").select(
-        "record_id", count_vertices(T.TRANSFER).alias("new_vertices"), count_edges().alias("edges"),
-        F.col("sender_name")[0]["identity"].alias("sender_person_identity"),
-        F.col("receiver_name")[0]["identity"].alias("receiver_person_identity"))
+    return read_documents(spark, folder).select(
+        "record_id", F.size("newVertices").alias("new_vertices"), F.size("edges").alias("edges"), person("sender"), person("receiver"))
 
 
 TRANSFER_SUBGRAPH_DUMP_SQL = f"""
