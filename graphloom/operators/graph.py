@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from graphloom.operators.identity import lookup_split_hot
+from graphloom.session import stored
 
 
 def count_by_label(vertices: DataFrame) -> DataFrame:
@@ -84,27 +85,27 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n) rounds whatever the diameter,
     until a round changes nothing. The root of a large component soon has most edges; such hot
     vertices are looked up by broadcast, never shuffled to one task. Lineage is cut with
-    ``checkpoint()`` after every round, so a lost executor recomputes one round, not the whole loop.
+    :func:`~graphloom.session.stored` after every round, so a lost executor recomputes one round, not the whole loop.
     """
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
     def star(pairs: DataFrame, smallest: Column) -> DataFrame:
         """Point the other end of each pair at the smallest vertex next to ``u``."""
-        least = pairs.groupBy("u").agg(smallest.alias("m"), F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+        least = stored(pairs.groupBy("u").agg(smallest.alias("m"), F.count(F.lit(1)).alias("n")), "least_neighbours")
         return lookup_split_hot(pairs, least, ["u"], "n")
 
-    e = (links.select(F.least("src", "dst").alias("v"), F.greatest("src", "dst").alias("u"))
-         .where(F.col("u") != F.col("v")).distinct()).checkpoint(eager=True)
+    e = stored(links.select(F.least("src", "dst").alias("v"), F.greatest("src", "dst").alias("u"))
+               .where(F.col("u") != F.col("v")).distinct(), "component_links")
     before = None
     while (now := state(e)) != before and now[0]:
         before = now
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (star(both, F.least(F.min("v"), F.min("u"))).where(F.col("v") > F.col("u"))
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()).checkpoint(eager=True)
+        large = stored(star(both, F.least(F.min("v"), F.min("u"))).where(F.col("v") > F.col("u"))
+                       .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "large_stars")
         small = star(large, F.min("v"))
-        e = (small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
-             .where(F.col("u") != F.col("v")).distinct()).checkpoint(eager=True)
+        e = stored(small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
+                   .where(F.col("u") != F.col("v")).distinct(), "component_links")
     # Converged: every edge (u, v) points from a vertex to its component's smallest id.
     roots = e.groupBy("u").agg(F.min("v").alias("component"))
     return (nodes.select("vertex_id").distinct()

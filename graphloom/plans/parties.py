@@ -14,7 +14,7 @@ from graphloom.functions.identity import plain_identity
 from graphloom.operators.graph import connected_components
 from graphloom.operators.identity import lookup_split_hot
 from graphloom.plans import transfer as T
-from graphloom.session import job_dir
+from graphloom.session import job_dir, stored
 
 
 def party_sides(accepted: DataFrame) -> DataFrame:
@@ -31,11 +31,11 @@ def resolve_parties(sides: DataFrame) -> DataFrame:
 
     Nodes are texts that sort identifiers first, so the smallest node of a component is its smallest identifier."""
     # Graph names come last, as they are the same throughout a component.
-    sides = sides.withColumn("_node", F.concat(F.lit("i"), "identifier", "graph_name")).checkpoint()
+    sides = stored(sides.withColumn("_node", F.concat(F.lit("i"), "identifier", "graph_name")), "party_sides")
     links = sides.select(F.col("_node").alias("src"), F.concat(F.lit("p"), "place", "graph_name").alias("dst")).distinct()
-    nodes = sides.groupBy("_node").agg(F.count(F.lit(1)).alias("sides")).checkpoint()
+    nodes = stored(sides.groupBy("_node").agg(F.count(F.lit(1)).alias("sides")), "party_nodes")
     found = connected_components(nodes.select(F.col("_node").alias("vertex_id")), links).withColumnRenamed("vertex_id", "_node")
-    known = nodes.join(found, "_node").select("_node", "sides", F.substring("component", 2, 40).alias("party")).checkpoint()
+    known = stored(nodes.join(found, "_node").select("_node", "sides", F.substring("component", 2, 40).alias("party")), "parties")
     return lookup_split_hot(sides, known, ["_node"], "sides").drop("_node")
 
 
@@ -44,7 +44,7 @@ def party_resolution(spark: SparkSession, root: str) -> DataFrame:
     how much it sent and received."""
     folder = f"{job_dir(spark, 'party_resolution')}/record_parties"
     source = [f"{prefix}{f}" for prefix in T.SIDES.values() for schema in (T.IDENTIFIER, T.PERSON, T.LOCATION) for f in schema.fieldNames()]
-    judged = T.transfer_subgraphs(T.transfer_records(spark, root)).select("record_id", "graph_name", "AmountSent", *source, "_accepted").checkpoint()
+    judged = stored(T.transfer_subgraphs(T.transfer_records(spark, root)).select("record_id", "graph_name", "AmountSent", *source, "_accepted"), "judged_records")
     sides = party_sides(judged.where("_accepted"))
     resolve_parties(sides).write.parquet(folder)
     sent, received = F.col("side") == "sender", F.col("side") == "receiver"
