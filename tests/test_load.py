@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from helpers import sf_dir
 from graphloom.plans import transfer as T
 from graphloom.plans.transfer_reloads import replay_rejects
-from graphloom.sources.feeds import read_table, with_delivery
+from graphloom.sources.feeds import owned_records, owned_records_in_place, read_table, with_delivery
 from graphloom.sources.sinks import GraphStore
 from graphloom.streaming.transfers import ingest_epoch, read_epoch_metrics, read_ingest_summary
 
@@ -67,3 +67,14 @@ def test_a_second_replay_adds_nothing(spark, tmp_path):
     assert replay_rejects(spark, store, batches, index).where("status = 'loaded'").count() > 50
     held = _counts(spark, store)
     assert replay_rejects(spark, store, batches, index) is None and _counts(spark, store) == held
+
+
+def test_only_repeated_records_leave_the_task_that_reads_them(spark, tmp_path):
+    rows = [(i % 90 if i < 100 else None, i % 7, f"text {i % 90} {i % 7}") for i in range(103)]
+    path = str(tmp_path / "records.parquet")
+    spark.createDataFrame(rows, "record_id long, batch_id long, text string").repartition(8).write.parquet(path)
+    batches = spark.range(5).selectExpr("id AS batch_id", "'g' AS graph_name", "'transfer' AS transition_name", "timestamp_seconds(100 - id) AS arrived_at", "map() AS attributes")
+    records = spark.read.parquet(path)
+    assert sorted(map(str, owned_records_in_place(records, batches).collect())) == sorted(map(str, owned_records(records, batches).collect()))
+    found = owned_records_in_place(records.withColumn("read_by", F.spark_partition_id()), batches).select("record_id", "read_by", F.spark_partition_id().alias("held_by"))
+    assert {r.record_id for r in found.collect() if r.read_by == r.held_by} == set(range(10, 90))
