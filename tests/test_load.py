@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import sf_dir
 from graphloom.plans import transfer as T
-from graphloom.plans.transfer_reloads import replay_rejects
+from graphloom.plans.transfer_reloads import replay_rejects, store_contents
 from graphloom.sources.feeds import owned_records, owned_records_in_place, read_table, with_delivery
 from graphloom.sources.sinks import GraphStore
 from graphloom.streaming.transfers import ingest_epoch, read_epoch_metrics, read_ingest_summary
@@ -78,3 +78,12 @@ def test_only_repeated_records_leave_the_task_that_reads_them(spark, tmp_path):
     assert sorted(map(str, owned_records_in_place(records, batches).collect())) == sorted(map(str, owned_records(records, batches).collect()))
     found = owned_records_in_place(records.withColumn("read_by", F.spark_partition_id()), batches).select("record_id", "read_by", F.spark_partition_id().alias("held_by"))
     assert {r.record_id for r in found.collect() if r.read_by == r.held_by} == set(range(10, 90))
+
+
+def test_edges_are_compared_by_digests(spark, tmp_path):
+    root, store = sf_dir("sf0.001"), GraphStore(str(tmp_path / "graph"))
+    T.load_transfers(spark, T.transfer_records(spark, root).where("record_id < 50"), read_table(spark, root, "identity_index"), store)
+    items = store_contents(spark, store)
+    assert {r[0] for r in items.select(F.length("item")).distinct().collect()} == {16}
+    edges = items.where("kind = 'edge'")
+    assert edges.count() == store.read(spark, "edges").count() == 17 * T.summary_in(spark, store).where("status = 'loaded'").count()
