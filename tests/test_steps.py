@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from graphloom.plans import dispatch, social, transfer_reports
+from graphloom.plans import dispatch, social, transfer, transfer_reports
+from graphloom.plans.documents import subgraph_documents
 from graphloom.session import work_dir
 from graphloom.sources.feeds import read_table
 from graphloom.sources.sinks import GraphStore
@@ -83,3 +84,19 @@ def test_writer_results_extend_the_identity_index(spark):
     responses = transfer_reports.custom_writer_hook(spark, sf_dir())
     index = written(spark, "custom_writer", "identity_index")
     assert responses.where("ok").count() and index.count() == index.select("graph_name", "identity").distinct().count() > 0
+
+
+def test_subgraph_documents_of_single_slots_need_no_lambdas(spark):
+    """Spark evaluates lambdas, and whatever they are given, outside generated code, so a record without arrays must not
+    meet any on its way into a document."""
+    records = transfer.any_copy_transfers(spark, sf_dir())
+    documents = subgraph_documents(transfer.transfer_subgraphs(records, with_batches=False), transfer.TRANSFER)
+    before = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        built = documents._jdf.queryExecution().analyzed().toString().splitlines()[0]
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", before)
+    assert "transaction" in built and "lambda" not in built
+    made = documents.select(F.size("newVertices"), F.size("edges")).distinct().collect()
+    assert [tuple(r) for r in made] == [(10, 17)]
