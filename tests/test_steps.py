@@ -59,7 +59,9 @@ def store_of(spark, job, ids="long"):
 
 
 def test_each_graph_has_its_own_partition(spark):
-    report = {(r.graph_name, r.label): r.vertices for r in transfer_reports.route_by_graph(spark, sf_dir()).collect()}
+    routed = transfer_reports.route_by_graph(spark, sf_dir())
+    assert not any("/receipts/" in f for f in routed.inputFiles())  # six rows per record, which would all be shuffled
+    report = {(r.graph_name, r.label): r.vertices for r in routed.collect()}
     store = store_of(spark, "route_by_graph")
     held = store.read(spark, "vertices").where("identity is not null").groupBy("graph_name", "label").count().collect()
     assert {(r.graph_name, r.label): r["count"] for r in held} == report and report
