@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from graphloom.llm import decontamination, jaccard_join, language, language_model, line_dedup, packing, passages, quality_model, quality_rules, substring_dedup
+from graphloom.llm.text import word_spans as text_words
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SCHEMA = "doc_id long, text string, n int, n_lines string, words string, lang string"
@@ -180,6 +181,14 @@ def test_passages_are_found_behind_an_earlier_version(spark):
     assert want <= found
 
 
+def test_a_text_compared_with_many_sources_is_split_into_words_once(monkeypatch):
+    text, split = " ".join(f"once{k}" for k in range(60)), []
+    monkeypatch.setattr(passages, "word_spans", lambda *given: split.append(1) or text_words(*given))
+    assert [passages.shared_passages(text, f"{text} version{k}") for k in range(20)] == [[(0, 60)]] * 20
+    assert len(split) == 21
+    assert passages.shared_passages(text, "") == passages.shared_passages("", text) == []
+
+
 def test_compact_windows_equal_a_walk_from_every_position():
     draw = np.random.default_rng(0)
     for _ in range(100):
